@@ -118,3 +118,11 @@ def rank_desc(value: str, *groups: str) -> Column:
     fixed dimension (months, countries of a region, categories, products)."""
     window = Window.partitionBy(*groups) if groups else Window.partitionBy()
     return F.rank().over(window.orderBy(F.col(value).desc_nulls_last())).cast("bigint")
+
+
+def sorted_small(df: DataFrame, *cols) -> DataFrame:
+    """Order a result whose size is bounded by fixed dimensions (regions, countries, months,
+    categories) inside one task, without the sampling job of a distributed sort.  The
+    single-partition exchange keeps every upstream stage fully parallel; only the small
+    result moves.  Use ``orderBy`` for results that grow with the data."""
+    return df.repartition(1).sortWithinPartitions(*cols)

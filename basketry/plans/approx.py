@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.ordering import sorted_small
+
 from basketry.functions.calendar import year_of
+from basketry.functions.money import cents_to_double
 from basketry.operators.joins import CUSTOMER_BROADCAST_ROWS, broadcast_checked
 from basketry.plans.lines import customer_places, priced_lines, products
 from basketry.plans.reports import longest_gaps
@@ -32,18 +35,18 @@ def approx_distinct_customers_by_country_month(t: SalesTables) -> DataFrame:
             .groupBy(F.col("country_name").alias("Country"), "Year", "Month")
             .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint")
                  .alias("ActiveCustomers"))
-            .orderBy("Country", "Year", "Month"))
+            .transform(sorted_small, "Country", "Year", "Month"))
 
 
 def approx_median_line_amount_by_category(t: SalesTables) -> DataFrame:
     """Approximate median and 90th percentile of order-line value per product category."""
-    lines = priced_lines(t, with_category=True).withColumn("v", F.col("amount").cast("double"))
+    lines = priced_lines(t, with_category=True).withColumn("v", cents_to_double("amount"))
     return (lines.filter(F.col("v").isNotNull())
             .groupBy(F.col("category_name").alias("ProductCategory"))
             .agg(F.count(F.lit(1)).alias("Lines"),
                  F.percentile_approx("v", [0.5, 0.9], PERCENTILE_ACCURACY).alias("_p"))
             .select("ProductCategory", "Lines", F.col("_p")[0].alias("P50"), F.col("_p")[1].alias("P90"))
-            .orderBy("ProductCategory"))
+            .transform(sorted_small, "ProductCategory"))
 
 
 def approx_order_gap_quantiles(t: SalesTables) -> DataFrame:
@@ -58,7 +61,7 @@ def approx_order_gap_quantiles(t: SalesTables) -> DataFrame:
                  .alias("_p"))
             .select("Country", "Customers", F.col("_p")[0].cast("double").alias("P50"),
                     F.col("_p")[1].cast("double").alias("P90"), F.col("_p")[2].cast("double").alias("P99"))
-            .orderBy("Country"))
+            .transform(sorted_small, "Country"))
 
 
 def approx_top_products_by_quantity(t: SalesTables, share: float = 0.01) -> DataFrame:
@@ -74,4 +77,4 @@ def approx_top_products_by_quantity(t: SalesTables, share: float = 0.01) -> Data
     return (per_product.filter(F.col("Units") >= total * F.lit(share))
             .select(F.col("product_id").alias("ProductID"), F.col("product_name").alias("ProductName"),
                     "Units")
-            .orderBy(F.col("Units").desc(), "ProductID"))
+            .transform(sorted_small, F.col("Units").desc(), "ProductID"))

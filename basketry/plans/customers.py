@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.money import money
+from basketry.operators.ordering import sorted_small
+
+from basketry.functions.money import cents_to_decimal, money
 from basketry.operators.ordering import global_positions, global_running_sum, rank_within
 from basketry.plans.lines import priced_lines, sales_lines, summed
 from basketry.sources.tables import SalesTables
@@ -30,7 +32,7 @@ def product_rank_in_region(t: SalesTables, n: int = 10) -> DataFrame:
              .select("Region", "ProductName", money("_sales", 2).alias("Sales")))
     w = Window.partitionBy("Region").orderBy(F.col("Sales").desc_nulls_last())
     return (sales.withColumn("Rank", F.rank().over(w).cast("bigint")).filter(F.col("Rank") <= n)
-            .orderBy("Region", "Rank", "ProductName"))
+            .transform(sorted_small, "Region", "Rank", "ProductName"))
 
 
 def country_share_of_region(t: SalesTables) -> DataFrame:
@@ -42,7 +44,7 @@ def country_share_of_region(t: SalesTables) -> DataFrame:
         F.col("_sales").cast("double") / region_total.cast("double"))
     return (per_country.select("Region", "Country", money("_sales", 2).alias("Sales"),
                                share.alias("Share"))
-            .orderBy("Region", "Country"))
+            .transform(sorted_small, "Region", "Country"))
 
 
 def basket_value_by_country(t: SalesTables) -> DataFrame:
@@ -53,10 +55,10 @@ def basket_value_by_country(t: SalesTables) -> DataFrame:
         "_value", F.coalesce(F.col("_sales"), F.lit(0)))
     return (baskets.groupBy(F.col("country_name").alias("Country"))
             .agg(F.count(F.lit(1)).alias("Baskets"),
-                 F.avg("_value").cast("double").alias("AvgBasket"),
+                 F.avg(cents_to_decimal("_value")).cast("double").alias("AvgBasket"),
                  money(F.max("_value"), 2).alias("MaxBasket"),
                  F.avg("_lines").cast("double").alias("AvgLines"))
-            .orderBy("Country"))
+            .transform(sorted_small, "Country"))
 
 
 def customer_sales_pareto(t: SalesTables) -> DataFrame:
@@ -69,7 +71,7 @@ def customer_sales_pareto(t: SalesTables) -> DataFrame:
     share = F.when(grand == 0, F.lit(None)).otherwise(
         F.col("_running").cast("double") / grand.cast("double"))
     return ordered.select("CustomerID", "Position", money("_total", 2).alias("Total"),
-                          share.alias("CumShare")).orderBy("Position")
+                          share.alias("CumShare"))
 
 
 def rfm_scores(t: SalesTables) -> DataFrame:
@@ -94,4 +96,4 @@ def rfm_scores(t: SalesTables) -> DataFrame:
 
     return placed.select("CustomerID", "Recency", "Frequency", money("_monetary", 2).alias("Monetary"),
                          score("_pr").alias("RScore"), score("_pf").alias("FScore"),
-                         score("_pm").alias("MScore")).orderBy("CustomerID")
+                         score("_pm").alias("MScore"))

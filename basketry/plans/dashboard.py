@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.ordering import sorted_small
+
 from basketry.functions.calendar import quarter_label, year_of
 from basketry.functions.money import money
 from basketry.operators.ordering import rank_desc
@@ -51,7 +53,7 @@ def headline_leaders(t: SalesTables) -> DataFrame:
                           value.alias("Value"), money("_sales", 2).alias("Sales"))
               .withColumn("_rank", F.rank().over(
                   Window.partitionBy("Dimension").orderBy(F.col("Sales").desc_nulls_last()))))
-    return ranked.filter(F.col("_rank") == 1).drop("_rank").orderBy("Dimension", "Country", "Value")
+    return ranked.filter(F.col("_rank") == 1).drop("_rank").transform(sorted_small, "Dimension", "Country", "Value")
 
 
 def country_city_sales(t: SalesTables) -> DataFrame:
@@ -64,8 +66,7 @@ def country_city_sales(t: SalesTables) -> DataFrame:
             .select(F.col("country_name").alias("Country"),
                     F.when(F.col("_gid") == 0, F.col("city")).alias("City"),
                     F.when(F.col("_gid") == 0, "city").otherwise("country").alias("Level"),
-                    money("_sales", 2).alias("Sales"))
-            .orderBy("Country", F.col("Level").desc(), "City"))
+                    money("_sales", 2).alias("Sales")))
 
 
 def city_sales_in_country(t: SalesTables, country: str | None = None) -> DataFrame:
@@ -73,8 +74,7 @@ def city_sales_in_country(t: SalesTables, country: str | None = None) -> DataFra
     chosen = F.lit(country) if country is not None else _default_country(t)
     rows = dashboard_lines(t, {}, ("city",)).filter(F.col("country_name") == chosen)
     return (summed(rows, [F.col("city").alias("City")])
-            .select("City", money("_sales", 2).alias("Sales"))
-            .orderBy(F.col("Sales").desc_nulls_last(), "City"))
+            .select("City", money("_sales", 2).alias("Sales")))
 
 
 def category_sales(t: SalesTables) -> DataFrame:
@@ -82,7 +82,7 @@ def category_sales(t: SalesTables) -> DataFrame:
     rows = dashboard_lines(t, {"category_name": F.col("category_name")})
     return (summed(rows, [F.col("category_name").alias("ProductCategory")])
             .select("ProductCategory", money("_sales", 2).alias("Sales"))
-            .orderBy(F.col("Sales").desc_nulls_last(), "ProductCategory"))
+            .transform(sorted_small, F.col("Sales").desc_nulls_last(), "ProductCategory"))
 
 
 def top_products_per_category(t: SalesTables, n: int = 5, country: str | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def top_products_per_category(t: SalesTables, n: int = 5, country: str | None =
                            F.col("product_name").alias("ProductName")])
              .select("ProductCategory", "ProductName", money("_sales", 2).alias("Sales")))
     return (sales.withColumn("Rank", rank_desc("Sales", "ProductCategory"))
-            .filter(F.col("Rank") <= n).orderBy("ProductCategory", "Rank", "ProductName"))
+            .filter(F.col("Rank") <= n).transform(sorted_small, "ProductCategory", "Rank", "ProductName"))
 
 
 def category_rank_in_country(t: SalesTables, country: str | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def category_rank_in_country(t: SalesTables, country: str | None = None) -> Data
                            F.col("category_name").alias("ProductCategory")])
              .select("Country", "ProductCategory", money("_sales", 2).alias("Sales")))
     return (sales.withColumn("Rank", rank_desc("Sales", "Country"))
-            .orderBy("Country", "Rank", "ProductCategory"))
+            .transform(sorted_small, "Country", "Rank", "ProductCategory"))
 
 
 def quarterly_sales_trend(t: SalesTables, years: int = 3, country: str | None = None) -> DataFrame:
@@ -124,7 +124,7 @@ def quarterly_sales_trend(t: SalesTables, years: int = 3, country: str | None =
         kept = kept.filter(F.col("country_name") == F.lit(country))
     return (summed(kept, ["Year", "Quarter"])
             .select("Year", "Quarter", money("_sales", 2).alias("Sales"))
-            .orderBy("Year", "Quarter"))
+            .transform(sorted_small, "Year", "Quarter"))
 
 
 _ITEMS = {"product": "product_name", "country": "country_name", "region": "region_name"}
@@ -147,4 +147,4 @@ def top_sellers_by_quantity(t: SalesTables, item: str = "product", within: str |
            .select("GroupValue", "Item", F.col("_units").cast("bigint").alias("Quantity")))
     w = Window.partitionBy("GroupValue").orderBy(F.col("Quantity").desc_nulls_last())
     return (qty.withColumn("Rank", F.rank().over(w).cast("bigint"))
-            .filter(F.col("Rank") <= n).orderBy("GroupValue", "Rank", "Item"))
+            .filter(F.col("Rank") <= n).transform(sorted_small, "GroupValue", "Rank", "Item"))

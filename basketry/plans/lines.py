@@ -15,35 +15,52 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.money import line_amount
+from basketry.functions.money import line_cents, price_cents
 from basketry.operators.joins import CUSTOMER_BROADCAST_ROWS, broadcast_checked
 from basketry.sources.tables import SalesTables
 
 
-def products(t: SalesTables, with_category: bool = False) -> DataFrame:
-    """Products with their price (and category name when ``with_category``, inner join)."""
-    prod = t.product_dim.select("product_id", "product_name", "unit_price", "category_id")
-    if with_category:
-        cats = broadcast_checked(t.category_dim.select("category_id", "category_name"),
-                                 t.row_count("category_dim"))
-        prod = prod.join(cats, "category_id")
+def products(t: SalesTables) -> DataFrame:
+    """Products with their price, broadcast after the size check."""
+    prod = t.product_dim.select("product_id", "product_name", "unit_price",
+                                price_cents("unit_price").alias("price_cents"), "category_id")
     return broadcast_checked(prod, t.row_count("product_dim"))
 
 
+def categories(t: SalesTables) -> DataFrame:
+    return broadcast_checked(t.category_dim.select("category_id", "category_name"),
+                             t.row_count("category_dim"))
+
+
 def priced_lines(t: SalesTables, with_category: bool = False) -> DataFrame:
-    """Order lines joined (inner) to their product, with ``amount`` = exact price x quantity."""
-    return (t.order_line.join(products(t, with_category), "product_id")
-            .withColumn("amount", line_amount("unit_price", "quantity")))
+    """Order lines joined (inner) to their product (and its category when ``with_category``),
+    with ``amount`` = exact price x quantity in cents.  Each dimension is broadcast on its own, so
+    the broadcasts are built in parallel and the fact is scanned once."""
+    lines = t.order_line.join(products(t), "product_id")
+    if with_category:
+        lines = lines.join(categories(t), "category_id")
+    return lines.withColumn("amount", line_cents("price_cents", "quantity"))
+
+
+def countries(t: SalesTables) -> DataFrame:
+    return broadcast_checked(t.country_dim.select("country_id", "country_name", "region_id"),
+                             t.row_count("country_dim"))
 
 
-def countries(t: SalesTables, with_region: bool = True) -> DataFrame:
-    """Countries with their region name (inner join to regions when ``with_region``)."""
-    c = t.country_dim.select("country_id", "country_name", "region_id")
-    if with_region:
-        regions = broadcast_checked(t.region_dim.select("region_id", "region_name"),
-                                    t.row_count("region_dim"))
-        c = c.join(regions, "region_id")
-    return broadcast_checked(c, t.row_count("country_dim"))
+def regions(t: SalesTables) -> DataFrame:
+    return broadcast_checked(t.region_dim.select("region_id", "region_name"),
+                             t.row_count("region_dim"))
+
+
+def with_geography(df: DataFrame, t: SalesTables, reach: str) -> DataFrame:
+    """Inner-join rows carrying ``country_id`` to their country ('country') and region
+    ('region'); 'customer' adds nothing."""
+    if reach == "customer":
+        return df
+    df = df.join(countries(t), "country_id")
+    if reach == "region":
+        df = df.join(regions(t), "region_id")
+    return df
 
 
 def customer_places(t: SalesTables, reach: str = "region",
@@ -52,10 +69,7 @@ def customer_places(t: SalesTables, reach: str = "region",
     'customer' reads customers alone."""
     wanted = ["customer_id", "country_id", *[c for c in columns if c in (
         "first_name", "last_name", "address", "city")]]
-    cust = t.customer_dim.select(*wanted)
-    if reach == "customer":
-        return cust
-    return cust.join(countries(t, reach == "region"), "country_id")
+    return with_geography(t.customer_dim.select(*wanted), t, reach)
 
 
 def customers_broadcastable(t: SalesTables) -> bool:
@@ -68,23 +82,27 @@ def lines_with_places(t: SalesTables, lines: DataFrame, keys: Mapping[str, Colum
 
     Returns rows with ``customer_id``, the keys, the customer's place columns (country and
     region names and ids, plus ``place_columns``) and additive measures ``_sales`` (exact
-    amount), ``_units`` and ``_lines`` that the caller sums.  Either the lines are joined to
+    amount in cents), ``_units`` and ``_lines`` that the caller sums.  Either the lines are joined to
     broadcast customers directly, or they are first aggregated per (customer, keys).
     """
-    places = customer_places(t, reach, place_columns)
+    cust_cols = ["customer_id", "country_id", *[c for c in place_columns if c in (
+        "first_name", "last_name", "address", "city")]]
+    cust = t.customer_dim.select(*cust_cols)
     slim = lines.select("customer_id", *[c.alias(n) for n, c in keys.items()],
                         F.col("amount"), F.col("quantity"))
     if customers_broadcastable(t):
-        return (slim.join(F.broadcast(places), "customer_id")
+        rows = (slim.join(F.broadcast(cust), "customer_id")
                 .withColumn("_sales", F.col("amount"))
                 .withColumn("_units", F.col("quantity").cast("bigint"))
                 .withColumn("_lines", F.lit(1).cast("bigint"))
                 .drop("amount", "quantity"))
-    per_customer = slim.groupBy("customer_id", *keys.keys()).agg(
-        F.sum("amount").alias("_sales"),
-        F.sum("quantity").cast("bigint").alias("_units"),
-        F.count(F.lit(1)).alias("_lines"))
-    return per_customer.join(places, "customer_id")
+    else:
+        per_customer = slim.groupBy("customer_id", *keys.keys()).agg(
+            F.sum("amount").alias("_sales"),
+            F.sum("quantity").cast("bigint").alias("_units"),
+            F.count(F.lit(1)).alias("_lines"))
+        rows = per_customer.join(cust, "customer_id")
+    return with_geography(rows, t, reach)
 
 
 def sales_lines(t: SalesTables, keys: Mapping[str, Column], with_category: bool = False,

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.ordering import sorted_small
+
 from basketry.functions.text import full_name
 from basketry.operators.joins import broadcast_checked, bounded_broadcast
 from basketry.sources.tables import SalesTables
@@ -21,8 +23,7 @@ def duplicate_order_lines(t: SalesTables) -> DataFrame:
     keys = ["customer_id", "product_id", "order_date", "quantity"]
     return (t.order_line.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("copies"), F.min("order_id").alias("first_order_id"))
-            .filter(F.col("copies") > 1)
-            .orderBy(*keys))
+            .filter(F.col("copies") > 1))
 
 
 def _missing_customer_ids(t: SalesTables) -> DataFrame:
@@ -49,15 +50,14 @@ def orphan_order_lines(t: SalesTables) -> DataFrame:
     return (flagged.filter(no_customer | no_product)
             .select("order_id", "customer_id", "product_id",
                     F.when(no_customer & no_product, "both").when(no_customer, "customer")
-                    .otherwise("product").alias("missing"))
-            .orderBy("order_id"))
+                    .otherwise("product").alias("missing")))
 
 
 def duplicate_customer_names(t: SalesTables) -> DataFrame:
     """Full names held by more than one customer, with the id that name lookups resolve to."""
     return (t.customer_dim.groupBy(full_name().alias("Name"))
             .agg(F.count(F.lit(1)).alias("customers"), F.max("customer_id").alias("winning_id"))
-            .filter(F.col("customers") > 1).orderBy("Name"))
+            .filter(F.col("customers") > 1))
 
 
 def customers_without_orders(t: SalesTables) -> DataFrame:
@@ -65,8 +65,7 @@ def customers_without_orders(t: SalesTables) -> DataFrame:
     ordering = t.order_line.select("customer_id").distinct()
     return (t.customer_dim.join(ordering, "customer_id", "left_anti")
             .select(F.col("customer_id").alias("CustomerID"), F.col("first_name").alias("FirstName"),
-                    F.col("last_name").alias("LastName"), F.col("country_id").alias("CountryID"))
-            .orderBy("CustomerID"))
+                    F.col("last_name").alias("LastName"), F.col("country_id").alias("CountryID")))
 
 
 def unpriced_product_lines(t: SalesTables) -> DataFrame:
@@ -80,7 +79,7 @@ def unpriced_product_lines(t: SalesTables) -> DataFrame:
             .select("product_id", "product_name",
                     F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
                     F.coalesce("units", F.lit(0)).cast("bigint").alias("units"))
-            .orderBy("product_id"))
+            .transform(sorted_small, "product_id"))
 
 
 def _surplus(df: DataFrame, key: str) -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.ordering import sorted_small
+
 from basketry.functions.calendar import month_name, quarter_label, year_of
-from basketry.functions.money import money
+from basketry.functions.money import money, whole_units
 from basketry.functions.text import full_name
 from basketry.operators.ordering import rank_desc
 from basketry.plans.lines import customer_places, priced_lines, sales_lines, summed
@@ -64,22 +66,21 @@ def customer_totals(t: SalesTables) -> DataFrame:
     """Lifetime spending per full name: namesakes are pooled into one row."""
     rows = sales_lines(t, {}, reach="customer", place_columns=("first_name", "last_name"))
     return (summed(rows, [full_name().alias("Name")])
-            .select("Name", money("_sales", 2).alias("Total"))
-            .orderBy(F.col("Total").desc_nulls_last(), "Name"))
+            .select("Name", money("_sales", 2).alias("Total")))
 
 
 def region_totals(t: SalesTables) -> DataFrame:
     """Total spending per region, through customer and country."""
     return (summed(sales_lines(t, {}), [F.col("region_name").alias("Region")])
             .select("Region", money("_sales", 2).alias("Total"))
-            .orderBy(F.col("Total").desc_nulls_last(), "Region"))
+            .transform(sorted_small, F.col("Total").desc_nulls_last(), "Region"))
 
 
 def country_totals(t: SalesTables) -> DataFrame:
     """Total spending per country in whole currency units."""
     return (summed(sales_lines(t, {}, reach="country"), [F.col("country_name").alias("Country")])
             .select("Country", money("_sales", 0).alias("CountryTotal"))
-            .orderBy(F.col("CountryTotal").desc_nulls_last(), "Country"))
+            .transform(sorted_small, F.col("CountryTotal").desc_nulls_last(), "Country"))
 
 
 def country_rank_in_region(t: SalesTables) -> DataFrame:
@@ -88,13 +89,13 @@ def country_rank_in_region(t: SalesTables) -> DataFrame:
                                           F.col("country_name").alias("Country")])
               .select("Region", "Country", money("_sales", 0).alias("CountryTotal")))
     return (totals.withColumn("CountryRegionalRank", rank_desc("CountryTotal", "Region"))
-            .orderBy("Region", "CountryRegionalRank", "Country"))
+            .transform(sorted_small, "Region", "CountryRegionalRank", "Country"))
 
 
 def top_country_per_region(t: SalesTables) -> DataFrame:
     """The leading country of each region; tied countries are all kept."""
     return (country_rank_in_region(t).filter(F.col("CountryRegionalRank") == 1)
-            .orderBy("Region", "Country"))
+            .transform(sorted_small, "Region", "Country"))
 
 
 def _quarter_totals(t: SalesTables) -> DataFrame:
@@ -108,7 +109,7 @@ def _quarter_totals(t: SalesTables) -> DataFrame:
 def customer_quarter_totals(t: SalesTables) -> DataFrame:
     """Spending per customer per calendar quarter of each year; customers are not looked up,
     so lines of unknown customers still count.  Empty periods are absent."""
-    return _quarter_totals(t).orderBy("Year", "Quarter", "CustomerID")
+    return _quarter_totals(t)
 
 
 def top_customers_per_quarter(t: SalesTables, n: int = 5) -> DataFrame:
@@ -119,16 +120,16 @@ def top_customers_per_quarter(t: SalesTables, n: int = 5) -> DataFrame:
     w = Window.partitionBy("Quarter", "Year").orderBy(F.col("Total").desc_nulls_last())
     return (_quarter_totals(t).withColumn("CustomerRank", F.rank().over(w).cast("bigint"))
             .filter(F.col("CustomerRank") <= n)
-            .orderBy("Year", "Quarter", "CustomerRank", "CustomerID"))
+            .transform(sorted_small, "Year", "Quarter", "CustomerRank", "CustomerID"))
 
 
 def month_ranking(t: SalesTables) -> DataFrame:
     """Calendar months pooled over all years, ranked by spending; each line is rounded to
     whole units before it is summed."""
     months = (priced_lines(t).groupBy(month_name("order_date").alias("Month"))
-              .agg(F.sum(F.round("amount", 0)).cast("double").alias("Total")))
+              .agg(F.sum(whole_units("amount")).cast("double").alias("Total")))
     return (months.withColumn("TotalRank", rank_desc("Total"))
-            .orderBy("TotalRank", "Month"))
+            .transform(sorted_small, "TotalRank", "Month"))
 
 
 def longest_gaps(t: SalesTables) -> DataFrame:
@@ -167,5 +168,4 @@ def longest_order_gap(t: SalesTables) -> DataFrame:
             .select(F.col("customer_id").alias("CustomerID"),
                     F.col("first_name").alias("FirstName"), F.col("last_name").alias("LastName"),
                     F.col("country_name").alias("Country"), "OrderDate", "PreviousOrderDate",
-                    "MaxDaysWithoutOrder")
-            .orderBy(F.col("MaxDaysWithoutOrder").desc(), F.col("CustomerID").desc()))
+                    "MaxDaysWithoutOrder"))

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.ordering import sorted_small
+
 from basketry.functions.calendar import month_name, quarter_index, quarter_label, year_of
-from basketry.functions.money import money
+from basketry.functions.money import money, whole_units
 from basketry.operators.ordering import rank_desc
 from basketry.plans.lines import customer_places, priced_lines, sales_lines, summed
 from basketry.sources.tables import SalesTables
@@ -29,7 +31,7 @@ def country_quarter_totals(t: SalesTables) -> DataFrame:
     rows = sales_lines(t, {"Year": year_of("order_date"), "Quarter": quarter_label("order_date")})
     return (summed(rows, [F.col("country_name").alias("Country"), "Year", "Quarter"])
             .select("Country", "Year", "Quarter", money("_sales", 2).alias("Sales"))
-            .orderBy("Country", "Year", "Quarter"))
+            .transform(sorted_small, "Country", "Year", "Quarter"))
 
 
 def region_month_totals(t: SalesTables) -> DataFrame:
@@ -39,7 +41,7 @@ def region_month_totals(t: SalesTables) -> DataFrame:
             .select("Region", "Year", F.col("Month").cast("int").alias("Month"),
                     money("_sales", 2).alias("Sales"), F.col("_units").cast("bigint").alias("Units"),
                     F.col("_lines").cast("bigint").alias("Lines"))
-            .orderBy("Region", "Year", "Month"))
+            .transform(sorted_small, "Region", "Year", "Month"))
 
 
 def country_year_growth(t: SalesTables) -> DataFrame:
@@ -52,7 +54,7 @@ def country_year_growth(t: SalesTables) -> DataFrame:
         (F.col("_sales") - F.col("_prev")).cast("double") / F.col("_prev").cast("double"))
     return (with_prev.select("Country", "Year", money("_sales", 2).alias("Sales"),
                              money("_prev", 2).alias("PrevSales"), growth.alias("Growth"))
-            .orderBy("Country", "Year"))
+            .transform(sorted_small, "Country", "Year"))
 
 
 def category_quarter_trend(t: SalesTables) -> DataFrame:
@@ -63,7 +65,7 @@ def category_quarter_trend(t: SalesTables) -> DataFrame:
                           quarter_label("order_date").alias("Quarter"))
             .agg(money(F.sum("amount"), 2).alias("Sales"),
                  F.sum("quantity").cast("bigint").alias("Units"))
-            .orderBy("ProductCategory", "Year", "Quarter"))
+            .transform(sorted_small, "ProductCategory", "Year", "Quarter"))
 
 
 def monthly_active_customers(t: SalesTables) -> DataFrame:
@@ -74,7 +76,7 @@ def monthly_active_customers(t: SalesTables) -> DataFrame:
     joined = per_customer.join(_places(t), "customer_id")
     return (joined.groupBy(F.col("country_name").alias("Country"), "Year", "Month")
             .agg(F.count(F.lit(1)).alias("ActiveCustomers"), F.sum("n").alias("Lines"))
-            .orderBy("Country", "Year", "Month"))
+            .transform(sorted_small, "Country", "Year", "Month"))
 
 
 def quarterly_new_customers(t: SalesTables) -> DataFrame:
@@ -84,7 +86,7 @@ def quarterly_new_customers(t: SalesTables) -> DataFrame:
     return (joined.groupBy(F.col("country_name").alias("Country"), year_of("first").alias("Year"),
                            quarter_label("first").alias("Quarter"))
             .agg(F.count(F.lit(1)).alias("NewCustomers"))
-            .orderBy("Country", "Year", "Quarter"))
+            .transform(sorted_small, "Country", "Year", "Quarter"))
 
 
 def cohort_retention(t: SalesTables) -> DataFrame:
@@ -102,7 +104,7 @@ def cohort_retention(t: SalesTables) -> DataFrame:
                     F.col("CohortSize").cast("bigint").alias("CohortSize"),
                     F.col("Active").cast("bigint").alias("Active"),
                     (F.col("Active") / F.col("CohortSize")).cast("double").alias("Retention"))
-            .orderBy("CohortYear", "CohortQuarter", "QuartersSince"))
+            .transform(sorted_small, "CohortYear", "CohortQuarter", "QuartersSince"))
 
 
 def rolling_year_country_sales(t: SalesTables) -> DataFrame:
@@ -114,16 +116,16 @@ def rolling_year_country_sales(t: SalesTables) -> DataFrame:
             .select("Country", F.floor(F.col("q") / 4).cast("bigint").alias("Year"),
                     (F.col("q") % 4 + 1).cast("int").alias("Quarter"),
                     money("_sales", 2).alias("Sales"), money("_t4", 2).alias("Trailing4"))
-            .orderBy("Country", "Year", "Quarter"))
+            .transform(sorted_small, "Country", "Year", "Quarter"))
 
 
 def month_ranking_by_year(t: SalesTables) -> DataFrame:
     """Months ranked within each calendar year; lines are rounded to whole units first."""
     months = (priced_lines(t).groupBy(year_of("order_date").alias("Year"),
                                       month_name("order_date").alias("Month"))
-              .agg(F.sum(F.round("amount", 0)).cast("double").alias("Total")))
+              .agg(F.sum(whole_units("amount")).cast("double").alias("Total")))
     return (months.withColumn("TotalRank", rank_desc("Total", "Year"))
-            .orderBy("Year", "TotalRank", "Month"))
+            .transform(sorted_small, "Year", "TotalRank", "Month"))
 
 
 def customer_year_totals(t: SalesTables) -> DataFrame:
@@ -132,8 +134,7 @@ def customer_year_totals(t: SalesTables) -> DataFrame:
     return (summed(rows, [F.col("customer_id").alias("CustomerID"), "Year",
                           F.col("country_name").alias("Country")])
             .select("CustomerID", "Year", "Country", money("_sales", 2).alias("Sales"),
-                    F.col("_units").cast("bigint").alias("Units"))
-            .orderBy("CustomerID", "Year"))
+                    F.col("_units").cast("bigint").alias("Units")))
 
 
 def product_first_last_sale(t: SalesTables) -> DataFrame:
@@ -149,8 +150,7 @@ def product_first_last_sale(t: SalesTables) -> DataFrame:
                  F.count(F.lit(1)).alias("Customers"))
             .join(prods, "product_id")
             .select(F.col("product_id").alias("ProductID"), F.col("product_name").alias("ProductName"),
-                    "FirstSale", "LastSale", "Units", "Customers")
-            .orderBy("ProductID"))
+                    "FirstSale", "LastSale", "Units", "Customers"))
 
 
 def _customer_days(t: SalesTables) -> DataFrame:
@@ -164,8 +164,7 @@ def customer_order_span(t: SalesTables) -> DataFrame:
     return (_customer_days(t).groupBy(F.col("customer_id").alias("CustomerID"))
             .agg(F.min("order_date").alias("FirstOrder"), F.max("order_date").alias("LastOrder"),
                  F.count(F.lit(1)).alias("OrderDays"), F.sum("lines").alias("Lines"),
-                 F.sum("units").cast("bigint").alias("Units"))
-            .orderBy("CustomerID"))
+                 F.sum("units").cast("bigint").alias("Units")))
 
 
 def average_order_gap(t: SalesTables) -> DataFrame:
@@ -177,8 +176,7 @@ def average_order_gap(t: SalesTables) -> DataFrame:
     return (gaps.groupBy(F.col("customer_id").alias("CustomerID"))
             .agg(F.count(F.lit(1)).alias("Gaps"), F.avg("gap").cast("double").alias("AvgGap"),
                  F.median("gap").cast("double").alias("MedianGap"),
-                 F.max("gap").cast("bigint").alias("MaxGap"))
-            .orderBy("CustomerID"))
+                 F.max("gap").cast("bigint").alias("MaxGap")))
 
 
 def dormant_customers(t: SalesTables, days: int = 180) -> DataFrame:
@@ -193,5 +191,4 @@ def dormant_customers(t: SalesTables, days: int = 180) -> DataFrame:
             .join(names, "customer_id").join(ctry, "country_id", "left")
             .select(F.col("customer_id").alias("CustomerID"), F.col("first_name").alias("FirstName"),
                     F.col("last_name").alias("LastName"), F.col("country_name").alias("Country"),
-                    "LastOrder", "DaysSince")
-            .orderBy(F.col("DaysSince").desc(), "CustomerID"))
+                    "LastOrder", "DaysSince"))

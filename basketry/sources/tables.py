@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Column types of the stored tables, in stored column order.
@@ -66,6 +68,8 @@ SCHEMAS: dict[str, T.StructType] = {
 # Dimension tables whose size does not grow with the order volume.  They are broadcast to
 # the fact scan once a row count has confirmed they are small.
 FIXED_DIMENSIONS = ("region_dim", "country_dim", "category_dim", "product_dim")
+# Tables whose row counts decide broadcasts; they are counted together, in one job.
+SIZE_CHECKED = (*FIXED_DIMENSIONS, "customer_dim")
 
 # Largest row count of a table that joins may broadcast; larger tables are shuffled.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -80,6 +84,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+# Row counts of size-checked tables, remembered per Spark application and table path: a
+# data set's dimension tables do not change while an application reads them.  Call
+# :func:`forget_row_counts` after replacing a table in place.
+_ROW_COUNTS: dict[tuple[str, str], int] = {}
+
+
+def forget_row_counts() -> None:
+    _ROW_COUNTS.clear()
+
+
 @dataclass
 class SalesTables:
     """The six normalized tables of one data set, plus the raw export and the order feed."""
@@ -87,7 +101,6 @@ class SalesTables:
     spark: SparkSession
     folder: str
     _frames: dict[str, DataFrame] = field(default_factory=dict)
-    _counts: dict[str, int] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -98,10 +111,17 @@ class SalesTables:
         return table_path(self.folder, name)
 
     def row_count(self, name: str) -> int:
-        """Row count of a table, computed once; used to decide whether it may be broadcast."""
-        if name not in self._counts:
-            self._counts[name] = self.table(name).count()
-        return self._counts[name]
+        """Row count of a table, computed once; used to decide whether it may be broadcast.
+
+        The dimension tables are counted together in a single job on first use."""
+        app = self.spark.sparkContext.applicationId
+        if (app, self.path(name)) not in _ROW_COUNTS:
+            names = SIZE_CHECKED if name in SIZE_CHECKED else (name,)
+            parts = [self.table(n).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
+                     for n in names if (app, self.path(n)) not in _ROW_COUNTS]
+            for row in reduce(DataFrame.unionByName, parts).collect():
+                _ROW_COUNTS[(app, self.path(row["t"]))] = row["n"]
+        return _ROW_COUNTS[(app, self.path(name))]
 
     def may_broadcast(self, name: str) -> bool:
         return self.row_count(name) <= BROADCAST_ROW_LIMIT

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions.calendar import utc_date, utc_hour_start
-from basketry.functions.money import line_amount, money
+from basketry.functions.money import line_cents, money, price_cents
 from basketry.operators.joins import CUSTOMER_BROADCAST_ROWS, broadcast_checked
 from basketry.operators.ordering import global_positions
 from basketry.plans.lines import customer_places
@@ -121,7 +121,7 @@ class FeedPipeline:
         return events.filter((F.col("status") == "placed") & F.col("customer_id").isNotNull())
 
     def _prices(self) -> DataFrame:
-        return broadcast_checked(self.t.product_dim.select("product_id", "unit_price"),
+        return broadcast_checked(self.t.product_dim.select("product_id", price_cents().alias("price_cents")),
                                  self.t.row_count("product_dim"))
 
 
@@ -158,13 +158,13 @@ def stream_region_totals(t: SalesTables, feed_path: str | None = None) -> DataFr
                                CUSTOMER_BROADCAST_ROWS)
     prices = pipe._prices()
     schema = T.StructType([T.StructField("Region", T.StringType()), T.StructField("events", T.LongType()),
-                           T.StructField("units", T.LongType()), T.StructField("sales", T.DecimalType(38, 2))])
+                           T.StructField("units", T.LongType()), T.StructField("sales", T.LongType())])
 
     def partial(batch: DataFrame) -> DataFrame:
         rows = FeedPipeline.placed(batch).join(prices, "product_id").join(places, "customer_id")
         return rows.groupBy(F.col("region_name").alias("Region")).agg(
             F.count(F.lit(1)).alias("events"), F.sum("quantity").cast("bigint").alias("units"),
-            F.sum(line_amount()).cast("decimal(38,2)").alias("sales"))
+            F.sum(line_cents()).alias("sales"))
 
     parts = pipe.run_consumer("region_totals", partial, schema)
     return (parts.groupBy("Region").agg(F.sum("events").alias("Events"), F.sum("units").alias("Units"),
@@ -179,7 +179,7 @@ def stream_hourly_sales(t: SalesTables, feed_path: str | None = None) -> DataFra
     prices = pipe._prices()
     schema = T.StructType([T.StructField("window_start", T.TimestampType()),
                            T.StructField("events", T.LongType()), T.StructField("units", T.LongType()),
-                           T.StructField("sales", T.DecimalType(38, 2))])
+                           T.StructField("sales", T.LongType())])
 
     def partial(batch: DataFrame) -> DataFrame:
         on_time = FeedPipeline.placed(batch).filter(
@@ -187,7 +187,7 @@ def stream_hourly_sales(t: SalesTables, feed_path: str | None = None) -> DataFra
         rows = on_time.join(prices, "product_id", "left")
         return rows.groupBy(utc_hour_start("order_ts").alias("window_start")).agg(
             F.count(F.lit(1)).alias("events"), F.sum("quantity").cast("bigint").alias("units"),
-            F.sum(line_amount()).cast("decimal(38,2)").alias("sales"))
+            F.sum(line_cents()).alias("sales"))
 
     parts = pipe.run_consumer("hourly_sales", partial, schema)
     return (parts.groupBy("window_start").agg(F.sum("events").alias("Events"),
