@@ -44,9 +44,10 @@ def dedupe_first_seen(df: DataFrame, keys: Sequence[str], attrs: Sequence[str],
     return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{a}").alias(a) for a in attrs])
 
 
-def assign_sorted_ids(df: DataFrame, order: Sequence[Column], id_col: str) -> DataFrame:
+def assign_sorted_ids(df: DataFrame, order: Sequence[Column], id_col: str,
+                      count: int | None = None) -> DataFrame:
     """Gap-free IDs 1..N in ``order`` (give a total order for repeatable IDs)."""
-    return global_positions(df, order, id_col)
+    return global_positions(df, order, id_col, count=count)
 
 
 def resolve_foreign_key(df: DataFrame, lookup: DataFrame, on: str | Column | Sequence[str]) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.text import full_name, split_list, trim_ws
-from basketry.operators.joins import bounded_broadcast
+from basketry.operators.joins import bounded_broadcast, broadcast_checked
 from basketry.operators.ordering import global_positions
 from basketry.operators.wrangle import (assign_sorted_ids, dedupe_first_seen, split_customer_name,
                                         unnest_linked_lists)
@@ -38,7 +38,7 @@ from basketry.sources.sinks import row_count, write_table
 
 DATE_PATTERN = r"^[0-9]{8}$"
 QUANTITY_PATTERN = r"^[+-]?[0-9]+$"
-PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PRICE_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 _ARRAYS = {f: f"_{f}" for f in LIST_FIELDS}
 
@@ -49,31 +49,49 @@ def _arr(field: str) -> Column:
 
 def with_split_lists(export: DataFrame) -> DataFrame:
     """Add each packed list split into an array, and ``n``, the number of items."""
-    out = export
-    for field, name in _ARRAYS.items():
-        out = out.withColumn(name, split_list(field))
-    return out.withColumn("n", F.size(_arr("product_names")))
+    arrays = [split_list(field).alias(name) for field, name in _ARRAYS.items()]
+    return export.select("*", *arrays).withColumn("n", F.size(_arr("product_names")))
 
 
-def _any_item(field: str, bad) -> Column:
-    return F.exists(F.slice(_arr(field), 1, F.col("n")), lambda x: bad(trim_ws(x)))
+def _trimmed(var: str) -> str:
+    return f"regexp_replace({var}, '^\\\\s+|\\\\s+$', '')"
 
 
-def rejection_reason(split: DataFrame) -> Column:
-    """Why a line cannot be loaded (null when it can); the first failing rule wins."""
-    n = F.col("n")
-    short = ((F.size(_arr("product_categories")) < n) | (F.size(_arr("unit_prices")) < n)
-             | (F.size(_arr("quantities")) < n) | (F.size(_arr("order_dates")) < n)
-             | (F.size(_arr("category_descriptions")) < F.size(_arr("product_categories"))))
-    bad_date = _any_item("order_dates", lambda x: ~x.rlike(DATE_PATTERN)
-                         | F.try_to_date(x, F.lit("yyyyMMdd")).isNull())
-    bad_quantity = _any_item("quantities", lambda x: ~x.rlike(QUANTITY_PATTERN)
-                             | x.try_cast("int").isNull())
-    bad_price = _any_item("unit_prices", lambda x: ~x.rlike(PRICE_PATTERN)
-                          | x.try_cast("decimal(18,2)").isNull())
-    reason = (F.when(short, "short_list").when(bad_date, "bad_date")
-              .when(bad_quantity, "bad_quantity").when(bad_price, "bad_price"))
-    return F.when(F.col("product_names").isNull(), F.lit(None).cast("string")).otherwise(reason)
+def _any_item(field: str, bad) -> str:
+    """SQL: some item among the first n of a list fails ``bad``, a function from the SQL of
+    the trimmed item to a condition."""
+    return f"exists(slice({_ARRAYS[field]}, 1, n), x -> ({bad(_trimmed('x'))}))"
+
+
+def _bad_date(v: str) -> str:
+    return f"NOT {v} RLIKE '{DATE_PATTERN}' OR try_to_date({v}, 'yyyyMMdd') IS NULL"
+
+
+def _bad_quantity(v: str) -> str:
+    return f"NOT {v} RLIKE '{QUANTITY_PATTERN}' OR try_cast({v} AS INT) IS NULL"
+
+
+def _bad_price(v: str) -> str:
+    return f"NOT {v} RLIKE '{PRICE_PATTERN}' OR try_cast({v} AS DECIMAL(18,2)) IS NULL"
+
+
+# One SQL expression for the whole rule set: cheaper to build than chained column objects.
+_REASON_SQL = f"""
+CASE
+  WHEN product_names IS NULL THEN NULL
+  WHEN size(_product_categories) < n OR size(_unit_prices) < n OR size(_quantities) < n
+       OR size(_order_dates) < n OR size(_category_descriptions) < size(_product_categories)
+    THEN 'short_list'
+  WHEN {_any_item("order_dates", _bad_date)} THEN 'bad_date'
+  WHEN {_any_item("quantities", _bad_quantity)} THEN 'bad_quantity'
+  WHEN {_any_item("unit_prices", _bad_price)} THEN 'bad_price'
+END"""
+
+
+def rejection_reason() -> Column:
+    """Why a line cannot be loaded (null when it can); the first failing rule wins:
+    short_list, bad_date, bad_quantity, bad_price.  Lines without product names are valid."""
+    return F.expr(_REASON_SQL)
 
 
 class ExportNormalizer:
@@ -84,11 +102,32 @@ class ExportNormalizer:
 
     def __init__(self, export: DataFrame):
         self.export = export
+        self._sizes: dict[str, int] = {}
 
     @cached_property
     def checked(self) -> DataFrame:
+        """Every line with its split lists and rejection reason.
+
+        It is persisted (memory, then local disk; lost blocks are recomputed from the
+        export), so the many steps below validate the export once.  Spark shares the cached
+        data between normalizers of the same export; :meth:`release` drops it."""
         split = with_split_lists(self.export)
-        return split.withColumn("reason", rejection_reason(split))
+        return split.withColumn("reason", rejection_reason()).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        """Drop the cached validated lines."""
+        if "checked" in self.__dict__:
+            self.checked.unpersist()
+
+    def _numbered(self, name: str, df: DataFrame, order: list, id_col: str) -> DataFrame:
+        """Number ``df`` 1..N in ``order``, remembering N as the table's size check."""
+        self._sizes[name] = df.count()
+        return assign_sorted_ids(df, order, id_col, count=self._sizes[name])
+
+    def _small(self, name: str, lookup: DataFrame) -> DataFrame:
+        """A lookup of a numbered table, broadcast when that table's row count allows."""
+        size = self._sizes.get(name)
+        return bounded_broadcast(lookup) if size is None else broadcast_checked(lookup, size)
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -122,7 +161,7 @@ class ExportNormalizer:
     @cached_property
     def regions(self) -> DataFrame:
         names = self.valid.select(F.coalesce("region", F.lit("")).alias("Region")).distinct()
-        return assign_sorted_ids(names, [F.col("Region")], "RegionID").select("RegionID", "Region")
+        return self._numbered("regions", names, [F.col("Region")], "RegionID").select("RegionID", "Region")
 
     @cached_property
     def region_lookup(self) -> DataFrame:
@@ -133,8 +172,8 @@ class ExportNormalizer:
         lines = self.valid.select("line_id", F.coalesce("country", F.lit("")).alias("Country"),
                                   F.coalesce("region", F.lit("")).alias("Region"))
         first = dedupe_first_seen(lines, ["Country"], ["Region"], ["line_id"])
-        with_region = first.join(bounded_broadcast(self.region_lookup), "Region")
-        return assign_sorted_ids(with_region, [F.col("Country")], "CountryID").select(
+        with_region = first.join(self._small("regions", self.region_lookup), "Region")
+        return self._numbered("countries", with_region, [F.col("Country")], "CountryID").select(
             "CountryID", "Country", "RegionID")
 
     @cached_property
@@ -149,9 +188,9 @@ class ExportNormalizer:
             F.coalesce("address", F.lit("")).alias("Address"),
             F.coalesce("city", F.lit("")).alias("City"),
             F.coalesce("country", F.lit("")).alias("Country"))
-        with_country = lines.join(bounded_broadcast(self.country_lookup), "Country")
-        return assign_sorted_ids(with_country, [full_name("FirstName", "LastName"), F.col("line_id")],
-                                 "CustomerID")
+        with_country = lines.join(self._small("countries", self.country_lookup), "Country")
+        return self._numbered("customers", with_country,
+                              [full_name("FirstName", "LastName"), F.col("line_id")], "CustomerID")
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -173,7 +212,7 @@ class ExportNormalizer:
             F.col(_ARRAYS["category_descriptions"]).alias("ProductCategoryDescription"))
         first = dedupe_first_seen(occurrences, ["ProductCategory"], ["ProductCategoryDescription"],
                                   ["line_id", "position"])
-        return assign_sorted_ids(first, [F.col("ProductCategory")], "ProductCategoryID").select(
+        return self._numbered("categories", first, [F.col("ProductCategory")], "ProductCategoryID").select(
             "ProductCategoryID", "ProductCategory", "ProductCategoryDescription")
 
     @cached_property
@@ -189,8 +228,8 @@ class ExportNormalizer:
                                         F.col("product_category").alias("ProductCategory"))
         first = dedupe_first_seen(occurrences, ["ProductName"], ["ProductUnitPrice", "ProductCategory"],
                                   ["line_id", "position"])
-        with_category = first.join(bounded_broadcast(self.category_lookup), "ProductCategory")
-        return assign_sorted_ids(with_category, [F.col("ProductName")], "ProductID").select(
+        with_category = first.join(self._small("categories", self.category_lookup), "ProductCategory")
+        return self._numbered("products", with_category, [F.col("ProductName")], "ProductID").select(
             "ProductID", "ProductName", "ProductUnitPrice", "ProductCategoryID")
 
     @cached_property
@@ -207,7 +246,7 @@ class ExportNormalizer:
             F.col(_ARRAYS["product_names"]).alias("ProductName"),
             trim_ws(F.col(_ARRAYS["quantities"])).cast("int").alias("QuantityOrdered"),
             F.to_date(trim_ws(F.col(_ARRAYS["order_dates"])), "yyyyMMdd").alias("OrderDate"))
-        priced = items.join(bounded_broadcast(self.product_lookup), "ProductName")
+        priced = items.join(self._small("products", self.product_lookup), "ProductName")
         return global_positions(priced, [F.col("line_id"), F.col("position")], "OrderID").select(
             "OrderID", "CustomerID", "ProductID", "OrderDate", "QuantityOrdered")
 
@@ -252,10 +291,10 @@ class ExportNormalizer:
     def region_totals(self) -> DataFrame:
         """Total spending per region straight from the export, valued at first-seen prices."""
         orders = self.order_detail
-        prices = bounded_broadcast(self.products.select("ProductID", "ProductUnitPrice"))
+        prices = self._small("products", self.products.select("ProductID", "ProductUnitPrice"))
         cust = self.customers.select("CustomerID", "CountryID")
-        geo = bounded_broadcast(self.countries.join(self.regions, "RegionID")
-                                .select("CountryID", "Region"))
+        geo = self._small("countries", self.countries.join(self.regions, "RegionID")
+                          .select("CountryID", "Region"))
         per_customer = (orders.join(prices, "ProductID")
                         .groupBy("CustomerID")
                         .agg(F.sum(F.col("ProductUnitPrice") * F.col("QuantityOrdered")).alias("s")))
@@ -268,35 +307,32 @@ class ExportNormalizer:
         """Write the six tables and the quarantine below ``out_dir``, replacing earlier ones.
 
         Each dimension is written and read back before the steps that look names up in it,
-        so every table is computed once, and the valid lines are kept on disk while the
-        tables are built.  Returns one row per table with its row count.
+        so every table is computed once from the validated lines, which are released at the
+        end.  Returns one row per table with its row count.
         """
         spark = self.export.sparkSession
         base = out_dir.rstrip("/")
-        self.checked.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            written = {}
-
-            def store(name: str, df: DataFrame) -> DataFrame:
-                path = f"{base}/{name}"
-                write_table(df, path)
-                written[name] = path
-                return spark.read.parquet(path)
-
-            store("Quarantine", self.quarantine)
-            self.regions = store("Region", self.regions)
-            self.__dict__.pop("region_lookup", None)
-            self.countries = store("Country", self.countries)
-            self.__dict__.pop("country_lookup", None)
-            self.customers = store("Customer", self.customers)
-            self.__dict__.pop("customer_lookup", None)
-            self.categories = store("ProductCategory", self.categories)
-            self.__dict__.pop("category_lookup", None)
-            self.products = store("Product", self.products)
-            self.__dict__.pop("product_lookup", None)
-            store("OrderDetail", self.order_detail)
-        finally:
-            self.checked.unpersist()
+        written = {}
+
+        def store(name: str, df: DataFrame) -> DataFrame:
+            path = f"{base}/{name}"
+            write_table(df, path)
+            written[name] = path
+            return spark.read.parquet(path)
+
+        store("Quarantine", self.quarantine)
+        self.regions = store("Region", self.regions)
+        self.__dict__.pop("region_lookup", None)
+        self.countries = store("Country", self.countries)
+        self.__dict__.pop("country_lookup", None)
+        self.customers = store("Customer", self.customers)
+        self.__dict__.pop("customer_lookup", None)
+        self.categories = store("ProductCategory", self.categories)
+        self.__dict__.pop("category_lookup", None)
+        self.products = store("Product", self.products)
+        self.__dict__.pop("product_lookup", None)
+        store("OrderDetail", self.order_detail)
+        self.release()
         order = ["Region", "Country", "Customer", "ProductCategory", "Product", "OrderDetail", "Quarantine"]
         counts = [(name, row_count(spark, written[name])) for name in order]
         return spark.createDataFrame(counts, "table_name string, row_count bigint")
