@@ -330,6 +330,16 @@ def stream_longest_gap(spark: SparkSession, folder: str) -> DataFrame:
     return feed.stream_longest_gap(load_tables(spark, folder))
 
 
+def customer_features(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`basketry.plans.models.customer_features`."""
+    return models.customer_features(load_tables(spark, folder))
+
+
+def churn_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`basketry.plans.models.churn_training_set`."""
+    return models.churn_training_set(load_tables(spark, folder))
+
+
 def _export(spark: SparkSession, folder: str) -> ExportNormalizer:
     return ExportNormalizer(load_tables(spark, folder).sales_export)
 

@@ -45,7 +45,8 @@ def read_csv_result(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read back a result folder written by :func:`export_csv`."""
     reader = spark.read.option("multiLine", "true")
     for key, value in CSV_OPTIONS.items():
-        reader = reader.option(key, value)
+        if key != "emptyValue":
+            reader = reader.option(key, value)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
