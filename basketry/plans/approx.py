@@ -29,9 +29,9 @@ def approx_distinct_customers_by_country_month(t: SalesTables) -> DataFrame:
     """Estimated distinct ordering customers per country and month."""
     places = broadcast_checked(customer_places(t, "country"), t.row_count("customer_dim"),
                                CUSTOMER_BROADCAST_ROWS)
-    lines = t.order_line.select("customer_id", year_of("order_date").alias("Year"),
-                                F.month("order_date").cast("int").alias("Month"))
-    return (lines.join(places, "customer_id")
+    keys = t.order_line.select("customer_id", year_of("order_date").alias("Year"),
+                               F.month("order_date").cast("int").alias("Month")).distinct()
+    return (keys.join(places, "customer_id")
             .groupBy(F.col("country_name").alias("Country"), "Year", "Month")
             .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint")
                  .alias("ActiveCustomers"))

@@ -34,10 +34,12 @@ def _default_country(t: SalesTables) -> Column:
 def headline_leaders(t: SalesTables) -> DataFrame:
     """Top city, country, category and product by sales; ties give several rows.
 
-    One grouping-sets pass computes all four breakdowns; a city is a (country, city) pair."""
+    The lines are summed to (country, city, category, product) first; one grouping-sets pass
+    over those sums gives all four breakdowns.  A city is a (country, city) pair."""
     rows = dashboard_lines(t, {"product_name": F.col("product_name"),
                                "category_name": F.col("category_name")}, ("city",))
-    sets = rows.groupingSets(
+    finest = summed(rows, ["country_name", "city", "category_name", "product_name"])
+    sets = finest.groupingSets(
         [["country_name", "city"], ["country_name"], ["category_name"], ["product_name"]],
         "country_name", "city", "category_name", "product_name",
     ).agg(F.sum("_sales").alias("_sales"), F.grouping_id().alias("_gid"))
@@ -59,9 +61,9 @@ def headline_leaders(t: SalesTables) -> DataFrame:
 def country_city_sales(t: SalesTables) -> DataFrame:
     """Country totals (Level 'country', City null) with their city breakdown (Level 'city'),
     from one rollup; the grand total is dropped."""
-    rows = dashboard_lines(t, {}, ("city",))
-    rolled = rows.rollup("country_name", "city").agg(F.sum("_sales").alias("_sales"),
-                                                      F.grouping_id().alias("_gid"))
+    cities = summed(dashboard_lines(t, {}, ("city",)), ["country_name", "city"])
+    rolled = cities.rollup("country_name", "city").agg(F.sum("_sales").alias("_sales"),
+                                                        F.grouping_id().alias("_gid"))
     return (rolled.filter(F.col("_gid") < 3)
             .select(F.col("country_name").alias("Country"),
                     F.when(F.col("_gid") == 0, F.col("city")).alias("City"),
@@ -118,11 +120,15 @@ def quarterly_sales_trend(t: SalesTables, years: int = 3, country: str | None =
     filter), never from today's date."""
     rows = dashboard_lines(t, {"Year": year_of("order_date"),
                                "Quarter": quarter_label("order_date")})
-    latest = rows.agg(F.max("Year")).scalar()
-    kept = rows.filter((F.col("Year") <= latest) & (F.col("Year") >= latest - F.lit(years - 1)))
+    # Rows per (country, year, quarter) are bounded by the calendar, so the latest year is
+    # taken with one window over them rather than a second pass over the lines.
+    per_country = summed(rows, ["country_name", "Year", "Quarter"]).withColumn(
+        "_latest", F.max("Year").over(Window.partitionBy()))
+    kept = per_country.filter((F.col("Year") <= F.col("_latest"))
+                              & (F.col("Year") >= F.col("_latest") - F.lit(years - 1)))
     if country is not None:
         kept = kept.filter(F.col("country_name") == F.lit(country))
-    return (summed(kept, ["Year", "Quarter"])
+    return (kept.groupBy("Year", "Quarter").agg(F.sum("_sales").alias("_sales"))
             .select("Year", "Quarter", money("_sales", 2).alias("Sales"))
             .transform(sorted_small, "Year", "Quarter"))
 

@@ -12,7 +12,7 @@ stages keep every job exactly-once and restartable from its checkpoint:
 2. **Consumers.**  Each job reads the event log as a stream (its own checkpoint records which
    files it has consumed), computes a per-batch partial result, and writes it under its own
    ``batch_id=<n>`` folder.  The final state is the merge of all partials: sums of counts and
-   exact decimal sums, and unions of HyperLogLog sketches.
+   of exact amounts in cents, and unions of HyperLogLog sketches.
 
 Time columns are handled as UTC instants, independent of the session time zone.
 """
