@@ -334,5 +334,9 @@ class ExportNormalizer:
         store("OrderDetail", self.order_detail)
         self.release()
         order = ["Region", "Country", "Customer", "ProductCategory", "Product", "OrderDetail", "Quarantine"]
-        counts = [(name, row_count(spark, written[name])) for name in order]
+        # The dimensions were counted when they were numbered; only the others are re-read.
+        known = {"Region": "regions", "Country": "countries", "Customer": "customers",
+                 "ProductCategory": "categories", "Product": "products"}
+        counts = [(name, self._sizes[known[name]] if known.get(name) in self._sizes
+                   else row_count(spark, written[name])) for name in order]
         return spark.createDataFrame(counts, "table_name string, row_count bigint")
