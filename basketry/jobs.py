@@ -340,6 +340,11 @@ def churn_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return models.churn_training_set(load_tables(spark, folder))
 
 
+def churn_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`basketry.plans.models.churn_model_evaluation`."""
+    return models.churn_model_evaluation(load_tables(spark, folder))
+
+
 def _export(spark: SparkSession, folder: str) -> ExportNormalizer:
     return ExportNormalizer(load_tables(spark, folder).sales_export)
 
@@ -429,6 +434,11 @@ def export_repeated_names(spark: SparkSession, folder: str) -> DataFrame:
     return _export(spark, folder).repeated_names
 
 
+def export_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """See :meth:`basketry.plans.export.ExportNormalizer.quarantine_summary`."""
+    return _export(spark, folder).quarantine_summary
+
+
 def normalize_sales_export(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole raw export into the six normalized tables and a quarantine table."""
     key = hashlib.sha1(folder.encode()).hexdigest()[:12]

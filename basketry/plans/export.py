@@ -134,6 +134,17 @@ class ExportNormalizer:
         return (self.checked.filter(F.col("reason").isNotNull())
                 .select("line_id", "source_file", "line_no", "reason"))
 
+    @cached_property
+    def quarantine_summary(self) -> DataFrame:
+        """Quarantined lines and the items they carry per source file and reason, with the
+        first and last line affected: which files need a fresh export, and why.  Partial
+        counts are combined map-side, so only one row per (file, reason, task) shuffles."""
+        rejected = self.checked.filter(F.col("reason").isNotNull())
+        return (rejected.groupBy("source_file", "reason")
+                .agg(F.count(F.lit(1)).alias("lines"), F.sum("n").cast("bigint").alias("items"),
+                     F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"))
+                .orderBy("source_file", "reason"))
+
     @cached_property
     def valid(self) -> DataFrame:
         return self.checked.filter(F.col("reason").isNull()).drop("reason")

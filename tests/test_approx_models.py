@@ -80,3 +80,26 @@ def test_segments_cover_every_customer(spark):
     feats = models.customer_features(t)
     assert seg.count() == feats.count()
     assert {r[0] for r in seg.select("Segment").distinct().collect()} <= {0, 1, 2}
+
+
+def test_churn_evaluation_matches_brute_force_on_its_split(spark):
+    from pyspark.ml.functions import vector_to_array
+    t = load_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    got = models.churn_model_evaluation(t, horizon_days=90, test_share=0.3, seed=11).first()
+    data = models._with_log(models.churn_training_set(t, 90))
+    held = models.unit_draw("CustomerID", 11) < 0.3
+    train, test = data.filter(~held), data.filter(held)
+    model = models._churn_pipeline().fit(train)
+    pdf = (model.transform(test).select("label", vector_to_array("probability")[1].alias("p"))
+           .toPandas())
+    assert got["TrainCustomers"] == train.count()
+    assert got["TestCustomers"] == len(pdf)
+    assert got["TrainCustomers"] + got["TestCustomers"] == data.count()
+    assert math.isclose(got["TestChurnRate"], pdf["label"].mean(), rel_tol=1e-9)
+    assert math.isclose(got["Accuracy"], ((pdf["p"] >= 0.5) == (pdf["label"] == 1)).mean(), rel_tol=1e-9)
+    # AUC by comparing every positive with every negative; ties count one half.
+    pos = pdf.loc[pdf["label"] == 1, "p"].to_numpy()
+    neg = pdf.loc[pdf["label"] == 0, "p"].to_numpy()
+    wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
+    assert math.isclose(got["AUC"], wins / (len(pos) * len(neg)), abs_tol=1e-9)
+    assert got["AUC"] > 0.6
