@@ -124,3 +124,18 @@ def test_write_all_is_repeatable(spark, tmp_path):
                      "OrderDetail": 8, "Quarantine": 0}
     detail = spark.read.parquet(str(tmp_path / "t" / "OrderDetail"))
     assert detail.agg(F.sum("QuantityOrdered")).first()[0] == 11
+
+
+def test_quarantine_summary_counts_lines_and_items_per_file_and_reason(spark):
+    # Made-up lines: two files, each with a good line, a short list and a bad date.
+    good = SIX_LINES[2]
+    short = (*good[:5], "Oil;Tea", "Spreads", "Sweet", "10.00", "1", "20200401")
+    bad_date = (*good[:5], "Oil;Tea;Jam", "Spreads;Drinks;Spreads", "Sweet;Hot;Sweet",
+                "10.00;2.50;1.25", "1;1;1", "20200401;20201332;20200402")
+    lines = [("a.tsv", good), ("a.tsv", short), ("a.tsv", bad_date), ("a.tsv", short),
+             ("b.tsv", bad_date), ("b.tsv", good)]
+    rows_in = [(i, f, i + 1, *line) for i, (f, line) in enumerate(lines, 1)]
+    norm = ExportNormalizer(spark.createDataFrame(rows_in, SCHEMAS["sales_export"]))
+    assert rows(norm.quarantine_summary) == [("a.tsv", "bad_date", 1, 3, 4, 4),
+                                             ("a.tsv", "short_list", 2, 4, 3, 5),
+                                             ("b.tsv", "bad_date", 1, 3, 6, 6)]
