@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.llm.exact_copies import mark_exact_copies
+from basketry.llm.packing import pack_documents
+from basketry.llm.word_bpe import decode_ids, encode_texts
 from basketry.sources.tables import table_path
 
 
@@ -12,7 +17,33 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def word_tokenizer_path() -> str:
+    """The tokenizer file of the corpus jobs, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def _sha256(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the equal document that stays in its place."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return mark_exact_copies(docs).drop("text")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut into training sequences of at most 2048 ids, each with a checksum."""
+    pieces = pack_documents(_table(spark, folder, "documents"), word_tokenizer_path())
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", F.lit(0).cast("long").alias("offset"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text they decode to."""
+    path = word_tokenizer_path()
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    decoded = decode_ids(encode_texts(docs, path).drop("text"), path)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+                          _sha256(F.col("decoded")).alias("decoded_sha256"))
