@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.exact_copies import mark_exact_copies
 from basketry.llm.packing import pack_documents
+from basketry.llm.simhash import fingerprint_hex, near_copies
 from basketry.llm.word_bpe import decode_ids, encode_texts
 from basketry.sources.tables import table_path
 
@@ -26,6 +27,12 @@ def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near copies it belongs to."""
+    found = near_copies(_table(spark, folder, "documents"))
+    return found.select("doc_id", fingerprint_hex("print").alias("fingerprint"), "component_id")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the equal document that stays in its place."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
