@@ -7,8 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.class_ngrams import fit_class_model, score_texts
 from basketry.llm.exact_copies import mark_exact_copies
+from basketry.llm.licences import fit_licence_model, scan_licences
 from basketry.llm.packing import pack_documents
+from basketry.llm.quality import fit_quality_model
 from basketry.llm.simhash import fingerprint_hex, near_copies
 from basketry.llm.word_bpe import decode_ids, encode_texts
 from basketry.sources.tables import table_path
@@ -33,6 +36,13 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", fingerprint_hex("print").alias("fingerprint"), "component_id")
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality from its text and from the record of its source and language there."""
+    docs = _table(spark, folder, "documents")
+    model = fit_quality_model(docs, _table(spark, folder, "labels"))
+    return model.judge(docs).select("doc_id", "document_score", "site_score", "quality", "kept")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the equal document that stays in its place."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
@@ -54,3 +64,23 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
                           _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability under class n-grams and under single-word counts.
+
+    Six documents in seven, by a checksum of their identifier, are learned from; the others are
+    held out.
+    """
+    checksum = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (checksum % 7 == 2).alias("held_out"))
+    model = fit_class_model(docs.where(~F.col("held_out")))
+    return score_texts(docs, model).select(
+        "doc_id", (checksum % 7 == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with its place and licence family."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return scan_licences(docs, fit_licence_model(spark, docs))
