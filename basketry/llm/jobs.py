@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketry.llm.class_ngrams import fit_class_model, score_texts
 from basketry.llm.exact_copies import mark_exact_copies
 from basketry.llm.licences import fit_licence_model, scan_licences
+from basketry.llm.near_vectors import near_vectors
 from basketry.llm.packing import pack_documents
 from basketry.llm.quality import fit_quality_model
 from basketry.llm.simhash import fingerprint_hex, near_copies
@@ -84,3 +85,8 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with its place and licence family."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return scan_licences(docs, fit_licence_model(spark, docs))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and the group it belongs to."""
+    return near_vectors(_table(spark, folder, "embeddings"))
