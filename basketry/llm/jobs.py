@@ -12,6 +12,7 @@ from basketry.llm.exact_copies import mark_exact_copies
 from basketry.llm.licences import fit_licence_model, scan_licences
 from basketry.llm.near_vectors import near_vectors
 from basketry.llm.packing import pack_documents
+from basketry.llm.private_data import PATTERNS, find_private_data, span_text
 from basketry.llm.quality import fit_quality_model
 from basketry.llm.simhash import fingerprint_hex, near_copies
 from basketry.llm.word_bpe import decode_ids, encode_texts
@@ -90,3 +91,15 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding with its number of near duplicates and the group it belongs to."""
     return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the entities' places, and all spans."""
+    found = find_private_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    entities = F.filter("private", lambda span: span["kind"].isin(*PATTERNS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("private", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, PATTERNS), _sha256(span_text(entities)).alias("base_sha256"),
+                        span_text(F.col("private")).alias("spans"))
