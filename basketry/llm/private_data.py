@@ -104,14 +104,16 @@ def revealing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .where(F.col("surroundings") >= LEAST_SURROUNDINGS).join(entities, "entity").checkpoint())
 
     words = docs.select(id_col, F.explode(_matches(F.lower(F.coalesce(text_col, F.lit(""))), WORD)).alias("word"))
-    candidates = bounded_broadcast(pairs.select("word").distinct(), BROADCAST_DOCUMENTS)
-    met = words.join(candidates, "word").groupBy(id_col, "word").agg(F.count("word").alias("n")).checkpoint()
+
+    def occurrences(wanted: DataFrame) -> DataFrame:
+        return words.join(bounded_broadcast(wanted, BROADCAST_DOCUMENTS), "word")
+
     total = docs.select(F.sum(F.length(text_col) / 6)).first()[0] or 1.0
     information = F.log(F.lit(float(total)) / F.col("n_entity"))
     shared = F.log(F.lit(float(total)) * F.col("n_both") / (F.col("n_word") * F.col("n_entity")))
-    terms = (pairs.join(met.groupBy("word").agg(F.sum("n").alias("n_word")), "word")
-             .where(shared >= disclosure * information).select("word").distinct())
-    return met.join(terms, "word").groupBy(id_col).agg(F.sort_array(F.collect_set("word")).alias("terms"))
+    counted = occurrences(pairs.select("word").distinct()).groupBy("word").agg(F.count("word").alias("n_word"))
+    terms = pairs.join(counted, "word").where(shared >= disclosure * information).select("word").distinct().checkpoint()
+    return occurrences(terms).groupBy(id_col).agg(F.sort_array(F.collect_set("word")).alias("terms"))
 
 
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
