@@ -1,17 +1,15 @@
 """Every job as a function of (spark, folder): ``folder`` holds one ``<table>.parquet``
 per table.  Each job reads the tables lazily and returns a DataFrame; jobs that store
-results write below the application's checkpoint folder (``spark.checkpoint.dir``)."""
+results write below :func:`basketry.session.work_path`."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.plans import adhoc, approx, customers, dashboard, models, publish, quality, reports, trends
-from basketry.plans.export import ExportNormalizer
-from basketry.session import work_path
-from basketry.sources.tables import load_tables
+from basketry.plans.export import ExportNormalizer, load_raw_lines
+from basketry.session import data_set_key, work_path
+from basketry.sources.tables import load_tables, read_table
 from basketry.streaming import feed
 
 
@@ -441,5 +439,9 @@ def export_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_sales_export(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole raw export into the six normalized tables and a quarantine table."""
-    key = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    return _export(spark, folder).write_all(work_path(spark, "normalized", key))
+    return _export(spark, folder).write_all(work_path(spark, "normalized", data_set_key(folder)))
+
+
+def load_raw_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Load unsplit export lines into the six tables and account for every line of each file."""
+    return load_raw_lines(read_table(spark, folder, "raw_export"), work_path(spark, "raw", data_set_key(folder)))

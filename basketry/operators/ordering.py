@@ -21,10 +21,6 @@ _LOCAL = "_range_local"
 _TAG = "_range_tag"
 _LOCAL_MASK = (1 << 33) - 1
 
-# Up to this many rows, one task numbers the rows (a checked, bounded single-partition sort);
-# beyond it, the range-partitioned method below spreads the work over all tasks.
-SINGLE_TASK_ROWS = 1_000_000
-
 
 def _partition_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -60,15 +56,10 @@ def _range_offsets(ranges: DataFrame, measure: Column | None = None) -> DataFram
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], position_col: str = "position",
-                     partitions: int | None = None, count: int | None = None) -> DataFrame:
+                     partitions: int | None = None) -> DataFrame:
     """Add ``position`` = 1..N in ``order``; callers that need a repeatable position give a
-    total order.
-
-    The rows are counted first: a small input is numbered by one ``row_number`` in a single
-    task; a large one by range partitions with per-range offsets.  ``count`` skips the
-    counting when the caller knows the row count."""
-    if (df.count() if count is None else count) <= SINGLE_TASK_ROWS:
-        return df.withColumn(position_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    total order. Pass narrow rows: they are sorted and stored as they are.
+    """
     ranges = sorted_ranges(df, order, partitions)
     offsets = _range_offsets(ranges)
     return (ranges.join(offsets, _PART)
@@ -80,10 +71,6 @@ def global_running_sum(df: DataFrame, order: Sequence[Column], value: str,
                        position_col: str = "position", running_col: str = "running",
                        partitions: int | None = None) -> DataFrame:
     """Add 1-based positions and the running sum of ``value`` (nulls as 0) in ``order``."""
-    if df.count() <= SINGLE_TASK_ROWS:
-        upto = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return (df.withColumn(position_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-                .withColumn(running_col, F.sum(F.coalesce(F.col(value), F.lit(0))).over(upto)))
     ranges = sorted_ranges(df, order, partitions)
     offsets = _range_offsets(ranges, F.coalesce(F.col(value), F.lit(0)))
     within = Window.partitionBy(_PART).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, 0)

@@ -15,9 +15,9 @@ Rules, in the export's own terms:
 * Customers are not merged: each valid line is a customer.  Name lookups resolve a full name
   to its highest CustomerID, and the raw name must equal the rejoined full name, so a
   one-word name (whose full name gains a trailing space) loses its items.
-* Dimension lookups happen on whole lines before the lists are exploded where they can (the
-  customer of a line), so a buyer appearing on many lines never becomes a hot join key for
-  items; item-level lookups join against the (small, counted) product table.
+* Names are looked up on narrow rows of lines, without the packed lists, so a buyer who appears
+  on many lines with very many items is no hot join key; item-level lookups join against the
+  (small, counted) product table.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 
 from basketry.functions.text import full_name, split_list, trim_ws
 from basketry.operators.joins import bounded_broadcast, broadcast_checked
-from basketry.operators.ordering import global_positions
+from basketry.operators.ordering import global_running_sum
 from basketry.operators.wrangle import (assign_sorted_ids, dedupe_first_seen, split_customer_name,
                                         unnest_linked_lists)
-from basketry.sources.export import LIST_FIELDS
+from basketry.sources.export import FIELD_COUNT, LIST_FIELDS, RAW_FIELDS, split_fields
 from basketry.sources.sinks import row_count, write_table
 
 DATE_PATTERN = r"^[0-9]{8}$"
@@ -106,23 +106,16 @@ class ExportNormalizer:
 
     @cached_property
     def checked(self) -> DataFrame:
-        """Every line with its split lists and rejection reason.
-
-        It is persisted (memory, then local disk; lost blocks are recomputed from the
-        export), so the many steps below validate the export once.  Spark shares the cached
-        data between normalizers of the same export; :meth:`release` drops it."""
-        split = with_split_lists(self.export)
-        return split.withColumn("reason", rejection_reason()).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def release(self) -> None:
-        """Drop the cached validated lines."""
-        if "checked" in self.__dict__:
-            self.checked.unpersist()
+        """Every line with its split lists and rejection reason."""
+        reason = rejection_reason()
+        if FIELD_COUNT in self.export.columns:
+            reason = F.when(F.col(FIELD_COUNT) != len(RAW_FIELDS), "field_count").otherwise(reason)
+        return with_split_lists(self.export).withColumn("reason", reason)
 
     def _numbered(self, name: str, df: DataFrame, order: list, id_col: str) -> DataFrame:
         """Number ``df`` 1..N in ``order``, remembering N as the table's size check."""
         self._sizes[name] = df.count()
-        return assign_sorted_ids(df, order, id_col, count=self._sizes[name])
+        return assign_sorted_ids(df, order, id_col)
 
     def _small(self, name: str, lookup: DataFrame) -> DataFrame:
         """A lookup of a numbered table, broadcast when that table's row count allows."""
@@ -249,17 +242,26 @@ class ExportNormalizer:
 
     # -- facts --------------------------------------------------------------------------------
     @cached_property
-    def order_detail(self) -> DataFrame:
+    def order_items(self) -> DataFrame:
+        """The rows of :attr:`order_detail` with the line that each comes from.
+
+        All items of a line whose name is known are kept, so an item's OrderID is the number of
+        items on earlier kept lines plus its position; only lines are put in order."""
         lookup = self.customer_lookup
-        named = self.valid.join(lookup, self.valid["name"] == lookup["FullName"]).drop("FullName")
-        items = self._items(named, ["line_id", "CustomerID"]).select(
-            "line_id", "position", "CustomerID",
+        names = self.valid.select("line_id", "name", F.greatest(F.coalesce("n", F.lit(0)), F.lit(0)).alias("n"))
+        kept = names.join(lookup, names["name"] == lookup["FullName"]).select("line_id", "CustomerID", "n")
+        before = global_running_sum(kept, [F.col("line_id")], "n", "_place", "_until").select(
+            "line_id", "CustomerID", (F.col("_until") - F.col("n")).alias("_before"))
+        items = self._items(self.valid.join(before, "line_id"), ["line_id", "CustomerID", "_before"]).select(
+            "line_id", (F.col("_before") + F.col("position")).cast("bigint").alias("OrderID"), "CustomerID",
             F.col(_ARRAYS["product_names"]).alias("ProductName"),
             trim_ws(F.col(_ARRAYS["quantities"])).cast("int").alias("QuantityOrdered"),
             F.to_date(trim_ws(F.col(_ARRAYS["order_dates"])), "yyyyMMdd").alias("OrderDate"))
-        priced = items.join(self._small("products", self.product_lookup), "ProductName")
-        return global_positions(priced, [F.col("line_id"), F.col("position")], "OrderID").select(
-            "OrderID", "CustomerID", "ProductID", "OrderDate", "QuantityOrdered")
+        return items.join(self._small("products", self.product_lookup), "ProductName").drop("ProductName")
+
+    @cached_property
+    def order_detail(self) -> DataFrame:
+        return self.order_items.select("OrderID", "CustomerID", "ProductID", "OrderDate", "QuantityOrdered")
 
     # -- reports on the export itself ---------------------------------------------------------
     @cached_property
@@ -331,19 +333,23 @@ class ExportNormalizer:
             written[name] = path
             return spark.read.parquet(path)
 
-        store("Quarantine", self.quarantine)
-        self.regions = store("Region", self.regions)
-        self.__dict__.pop("region_lookup", None)
-        self.countries = store("Country", self.countries)
-        self.__dict__.pop("country_lookup", None)
-        self.customers = store("Customer", self.customers)
-        self.__dict__.pop("customer_lookup", None)
-        self.categories = store("ProductCategory", self.categories)
-        self.__dict__.pop("category_lookup", None)
-        self.products = store("Product", self.products)
-        self.__dict__.pop("product_lookup", None)
-        store("OrderDetail", self.order_detail)
-        self.release()
+        self.checked = self.checked.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store("Quarantine", self.quarantine)
+            self.regions = store("Region", self.regions)
+            self.__dict__.pop("region_lookup", None)
+            self.countries = store("Country", self.countries)
+            self.__dict__.pop("country_lookup", None)
+            self.customers = store("Customer", self.customers)
+            self.__dict__.pop("customer_lookup", None)
+            self.categories = store("ProductCategory", self.categories)
+            self.__dict__.pop("category_lookup", None)
+            self.products = store("Product", self.products)
+            self.__dict__.pop("product_lookup", None)
+            store("OrderDetail", self.order_detail)
+        finally:
+            self.checked.unpersist()
+            del self.checked
         order = ["Region", "Country", "Customer", "ProductCategory", "Product", "OrderDetail", "Quarantine"]
         # The dimensions were counted when they were numbered; only the others are re-read.
         known = {"Region": "regions", "Country": "countries", "Customer": "customers",
@@ -351,3 +357,26 @@ class ExportNormalizer:
         counts = [(name, self._sizes[known[name]] if known.get(name) in self._sizes
                    else row_count(spark, written[name])) for name in order]
         return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def load_raw_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Load unsplit export lines (``line_id``, ``source_file``, ``line_no``, ``line``; line 1 of a
+    file is its header) into the tables below ``out_dir``.
+
+    Returns one row per file: its lines, how many are malformed or rejected, and the order lines
+    loaded from it with their total value.
+    """
+    spark, base = lines.sparkSession, out_dir.rstrip("/")
+    normalizer = ExportNormalizer(split_fields(lines.where("line_no > 1")))
+    normalizer.write_all(base)
+    sold = (normalizer.order_items.join(spark.read.parquet(f"{base}/Product").select("ProductID", "ProductUnitPrice"), "ProductID")
+            .groupBy("line_id").agg(F.count("OrderID").alias("OrderLines"),
+                                    F.sum(F.col("ProductUnitPrice") * F.col("QuantityOrdered")).alias("Total")))
+    rejected = spark.read.parquet(f"{base}/Quarantine").select("line_id", "reason")
+    malformed = F.col("reason") == "field_count"
+    return (lines.select("line_id", "source_file", "line_no").join(rejected, "line_id", "left").join(sold, "line_id", "left")
+            .groupBy("source_file").agg(
+                F.count_if(F.col("line_no") > 1).alias("Lines"), F.count_if(malformed).alias("Malformed"),
+                F.count_if(~malformed).alias("Rejected"),
+                F.coalesce(F.sum("OrderLines"), F.lit(0)).alias("OrderLines"),
+                F.round(F.coalesce(F.sum("Total"), F.lit(0)), 2).cast("double").alias("Total")))

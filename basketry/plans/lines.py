@@ -1,11 +1,10 @@
 """Building blocks shared by the reports: priced order lines and customer geography.
 
 Order lines are the fact table; products, categories, countries and regions are fixed-size
-dimensions broadcast to the fact scan after a row-count check.  Customers grow with the data:
-while they are few they are broadcast too; beyond that the fact is first aggregated per
-customer (and per report key) with map-side combining, so the shuffle join to customers moves
-one row per customer and key instead of every line, and a customer holding a large share of
-all lines costs no more than any other.
+dimensions broadcast to the fact scan after a row-count check.  Customers grow with the data, so
+the fact is first aggregated per customer (and per report key) with map-side combining: the join
+to customers takes one row per customer and key instead of every line, and a customer holding a
+large share of all lines costs no more than any other.
 """
 
 from __future__ import annotations
@@ -72,36 +71,25 @@ def customer_places(t: SalesTables, reach: str = "region",
     return with_geography(t.customer_dim.select(*wanted), t, reach)
 
 
-def customers_broadcastable(t: SalesTables) -> bool:
-    return t.row_count("customer_dim") <= CUSTOMER_BROADCAST_ROWS
-
-
 def lines_with_places(t: SalesTables, lines: DataFrame, keys: Mapping[str, Column],
                       reach: str = "region", place_columns: Sequence[str] = ()) -> DataFrame:
     """Attach customer geography to order lines, keeping only the report ``keys``.
 
     Returns rows with ``customer_id``, the keys, the customer's place columns (country and
     region names and ids, plus ``place_columns``) and additive measures ``_sales`` (exact
-    amount in cents), ``_units`` and ``_lines`` that the caller sums.  Either the lines are joined to
-    broadcast customers directly, or they are first aggregated per (customer, keys).
+    amount in cents), ``_units`` and ``_lines`` that the caller sums.  Lines are summed per customer
+    and keys before the join, so a customer with very many lines is one row for each key there.
     """
     cust_cols = ["customer_id", "country_id", *[c for c in place_columns if c in (
         "first_name", "last_name", "address", "city")]]
     cust = t.customer_dim.select(*cust_cols)
     slim = lines.select("customer_id", *[c.alias(n) for n, c in keys.items()],
                         F.col("amount"), F.col("quantity"))
-    if customers_broadcastable(t):
-        rows = (slim.join(F.broadcast(cust), "customer_id")
-                .withColumn("_sales", F.col("amount"))
-                .withColumn("_units", F.col("quantity").cast("bigint"))
-                .withColumn("_lines", F.lit(1).cast("bigint"))
-                .drop("amount", "quantity"))
-    else:
-        per_customer = slim.groupBy("customer_id", *keys.keys()).agg(
-            F.sum("amount").alias("_sales"),
-            F.sum("quantity").cast("bigint").alias("_units"),
-            F.count(F.lit(1)).alias("_lines"))
-        rows = per_customer.join(cust, "customer_id")
+    per_customer = slim.groupBy("customer_id", *keys.keys()).agg(
+        F.sum("amount").alias("_sales"),
+        F.sum("quantity").cast("bigint").alias("_units"),
+        F.count(F.lit(1)).alias("_lines"))
+    rows = per_customer.join(broadcast_checked(cust, t.row_count("customer_dim"), CUSTOMER_BROADCAST_ROWS), "customer_id")
     return with_geography(rows, t, reach)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from basketry.plans import dashboard, reports
-from basketry.session import work_path
+from basketry.session import data_set_key, work_path
 from basketry.sources.sinks import export_csv, read_csv_result, row_count, write_table
 from basketry.sources.tables import SalesTables
 
@@ -40,7 +40,7 @@ DASHBOARD = {
 def export_report_files(t: SalesTables, out_dir: str | None = None) -> DataFrame:
     """Save each fixed report as comma-separated text with a header in its own folder,
     replacing earlier output; returns one row per report with its data-row count."""
-    base = (out_dir or work_path(t.spark, "reports")).rstrip("/")
+    base = (out_dir or work_path(t.spark, "reports", data_set_key(t.folder))).rstrip("/")
     counts = []
     for name, build in REPORTS.items():
         report = build(t)
@@ -53,7 +53,7 @@ def export_report_files(t: SalesTables, out_dir: str | None = None) -> DataFrame
 def refresh_dashboard_extracts(t: SalesTables, out_dir: str | None = None) -> DataFrame:
     """Recompute every dashboard dataset with default parameters and store each as a
     Parquet table, replacing the previous extract; returns each dataset's row count."""
-    base = (out_dir or work_path(t.spark, "dashboard")).rstrip("/")
+    base = (out_dir or work_path(t.spark, "dashboard", data_set_key(t.folder))).rstrip("/")
     counts = []
     for name, build in DASHBOARD.items():
         path = f"{base}/{name}"
@@ -63,5 +63,5 @@ def refresh_dashboard_extracts(t: SalesTables, out_dir: str | None = None) -> Da
 
 
 def stored_extract(t: SalesTables, name: str, out_dir: str | None = None) -> DataFrame:
-    base = (out_dir or work_path(t.spark, "dashboard")).rstrip("/")
+    base = (out_dir or work_path(t.spark, "dashboard", data_set_key(t.folder))).rstrip("/")
     return t.spark.read.parquet(f"{base}/{name}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -68,10 +69,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the application's checkpoint folder, for tables a job writes."""
-    return "/".join([checkpoint_root(spark), "basketry", *parts])
+    """A path for stored tables and streaming state that later applications find again.
+
+    It lies below ``spark.basketry.workDir``, or else ``spark.checkpoint.dir`` as the cluster names
+    it.  Only a session with neither uses the folder of its own application.
+    """
+    conf = spark.sparkContext.getConf()
+    root = conf.get("spark.basketry.workDir", None) or conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return "/".join([root.rstrip("/"), "basketry", *parts])
+
+
+def data_set_key(location: str) -> str:
+    """A short name for a data set, which keeps its stored results apart from those of others."""
+    return hashlib.sha1(location.encode()).hexdigest()[:12]
 
 
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
-    """Like :func:`work_path`, with a unique last component for one-off intermediate tables."""
-    return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
+    """A unique path below the application's checkpoint folder, for one-off intermediate tables."""
+    return "/".join([checkpoint_root(spark), "basketry", *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}"])

@@ -55,6 +55,9 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("order_ts", T.TimestampType()),
         T.StructField("received_ts", T.TimestampType()),
     ]),
+    "raw_export": T.StructType([
+        T.StructField("line_id", T.LongType()), T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())]),
     "sales_export": T.StructType(
         [T.StructField("line_id", T.LongType()),
          T.StructField("source_file", T.StringType()),
@@ -71,9 +74,6 @@ FIXED_DIMENSIONS = ("region_dim", "country_dim", "category_dim", "product_dim")
 # Tables whose row counts decide broadcasts; they are counted together, in one job.
 SIZE_CHECKED = (*FIXED_DIMENSIONS, "customer_dim")
 
-# Largest row count of a table that joins may broadcast; larger tables are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -123,9 +123,6 @@ class SalesTables:
                 _ROW_COUNTS[(app, self.path(row["t"]))] = row["n"]
         return _ROW_COUNTS[(app, self.path(name))]
 
-    def may_broadcast(self, name: str) -> bool:
-        return self.row_count(name) <= BROADCAST_ROW_LIMIT
-
     @property
     def order_line(self) -> DataFrame:
         return self.table("order_line")

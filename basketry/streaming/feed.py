@@ -19,7 +19,6 @@ Time columns are handled as UTC instants, independent of the session time zone.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,7 +30,7 @@ from basketry.functions.money import line_cents, money, price_cents
 from basketry.operators.joins import CUSTOMER_BROADCAST_ROWS, broadcast_checked
 from basketry.operators.ordering import global_positions
 from basketry.plans.lines import customer_places
-from basketry.session import work_path
+from basketry.session import data_set_key, work_path
 from basketry.sources.tables import SCHEMAS, SalesTables
 
 FEED_SCHEMA = SCHEMAS["order_feed"]
@@ -64,10 +63,19 @@ class FeedPipeline:
         self.t = tables
         self.spark = tables.spark
         self.feed_path = feed_path or tables.path("order_feed")
-        key = hashlib.sha1(self.feed_path.encode()).hexdigest()[:12]
-        self.root = (root or work_path(self.spark, "feeds", key)).rstrip("/")
+        self.root = (root or work_path(self.spark, "feeds", data_set_key(self._feed_version()))).rstrip("/")
         self.log_path = f"{self.root}/events"
 
+    def _feed_version(self) -> str:
+        """The feed's path; for a feed in one file also its size and time, so that another file
+        under the same name is read as a new feed."""
+        files = (self.spark.read.format("binaryFile").load(self.feed_path)
+                 .select("path", "length", "modificationTime").limit(2).collect())
+        name = self.feed_path.rstrip("/").rsplit("/", 1)[-1]
+        if len(files) == 1 and files[0]["path"].endswith(f"/{name}"):
+            return f"{self.feed_path} {files[0]['length']} {files[0]['modificationTime']}"
+        return self.feed_path
+
     # -- stage 1 ------------------------------------------------------------------------------
     def deduplicate(self) -> DataFrame:
         """Fold every event delivered so far into the event log; returns the log."""

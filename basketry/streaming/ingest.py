@@ -13,32 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.operators.ordering import global_positions
 from basketry.plans.export import ExportNormalizer
-from basketry.sources.export import RAW_FIELDS, RAW_SCHEMA
+from basketry.sources.export import number_lines, split_fields
 
-_STORE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [
-    T.StructField("source_file", T.StringType()), T.StructField("_block", T.LongType()),
-    T.StructField("_seq", T.LongType()), T.StructField("batch_id", T.LongType())])
+_STORE_SCHEMA = T.StructType([
+    T.StructField("line", T.StringType()), T.StructField("source_file", T.StringType()),
+    T.StructField("_block", T.LongType()), T.StructField("_seq", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
 def _raw_stream(spark: SparkSession, watch_dir: str) -> DataFrame:
-    return (spark.readStream.schema(RAW_SCHEMA)
-            .option("sep", "\t").option("header", "true").option("quote", "").option("escape", "")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .csv(watch_dir)
-            .select("*", F.col("_metadata.file_path").alias("source_file"),
+    return (spark.readStream.option("lineSep", "\n").text(watch_dir)
+            .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("source_file"),
                     F.col("_metadata.file_block_start").alias("_block")))
 
 
 def stored_export_lines(spark: SparkSession, store: str) -> DataFrame:
     """All raw lines taken in so far, numbered in file order like the loaded export table."""
-    raw = spark.read.schema(_STORE_SCHEMA).parquet(store)
-    numbered = global_positions(raw, [F.col("source_file"), F.col("_block"), F.col("_seq")], "line_id")
-    first = numbered.groupBy("source_file").agg(F.min("line_id").alias("_first"))
-    return (numbered.join(first, "source_file")
-            .select("line_id", "source_file", (F.col("line_id") - F.col("_first") + 2).alias("line_no"),
-                    *RAW_FIELDS))
+    return split_fields(number_lines(spark.read.schema(_STORE_SCHEMA).parquet(store)))
 
 
 def ingest_export_folder(spark: SparkSession, watch_dir: str, out_dir: str) -> DataFrame:

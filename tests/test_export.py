@@ -4,10 +4,12 @@ were worked out by hand from the loading rules."""
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.plans.export import ExportNormalizer
+from basketry import jobs
+from basketry.plans.export import ExportNormalizer, load_raw_lines
 from basketry.sources.tables import SCHEMAS
 
 FIELDS = ("name", "address", "city", "country", "region", "product_names", "product_categories",
@@ -139,3 +141,32 @@ def test_quarantine_summary_counts_lines_and_items_per_file_and_reason(spark):
     assert rows(norm.quarantine_summary) == [("a.tsv", "bad_date", 1, 3, 4, 4),
                                              ("a.tsv", "short_list", 2, 4, 3, 5),
                                              ("b.tsv", "bad_date", 1, 3, 6, 6)]
+
+
+def test_raw_lines_are_accounted_for_by_file(spark, tmp_path):
+    """Made-up lines: one sound, one without orders, one cut off, one with a stray tab, one empty
+    and one with an impossible date."""
+    sound = "Ann Lee\t1 St\tX\tL\tR\tTea;Jam\tDrinks;Food\tHot;Sweet\t1.25;2.00\t3;1\t20200101;20200102"
+    files = {"a": ["header", sound, "Bo Ray\t2 St\tY\tL\tR\t\t\t\t\t\t", sound[:30], sound.replace("1 St", "1\tSt"), ""],
+             "b": ["header", sound.replace("20200102", "20200230")], "c": ["header"]}
+    rows = [(f, no, line) for f, lines in files.items() for no, line in enumerate(lines, 1)]
+    lines = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "line_id long, source_file string, line_no long, line string")
+    for _ in range(2):
+        got = load_raw_lines(lines, str(tmp_path)).select("source_file", "Lines", "Malformed", "Rejected", "OrderLines", "Total")
+        assert sorted(map(tuple, got.collect())) == [("a", 5, 3, 0, 2, 5.75), ("b", 1, 0, 1, 0, 0.0), ("c", 0, 0, 0, 0, 0.0)]
+    assert spark.read.parquet(str(tmp_path / "Customer")).count() == 2
+
+
+def test_a_replaced_export_is_read_again(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def replace(region):
+        row = (1, "f", 2, "Ann Lee", "1 St", "X", "L", region, None, None, None, None, None, None)
+        pq.write_table(spark.createDataFrame([row], SCHEMAS["sales_export"]).toArrow(), f"{folder}/sales_export.parquet")
+
+    for region in ("North", "South"):
+        replace(region)
+        spark.catalog.refreshByPath(folder)
+        assert [r["Region"] for r in jobs.export_region_table(spark, folder).collect()] == [region]
+    jobs.normalize_sales_export(spark, folder)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

@@ -18,28 +18,21 @@ def frame(spark):
     return spark.createDataFrame(rows, "id long, g string, v int").repartition(7)
 
 
-@pytest.fixture(params=["single", "ranges"])
-def path(request, monkeypatch):
-    if request.param == "ranges":
-        monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
-    return request.param
-
-
-def test_positions_follow_total_order(frame, path):
+def test_positions_follow_total_order(frame):
     got = ordering.global_positions(frame, [F.col("v").desc_nulls_last(), F.col("id")], "pos")
     want = frame.withColumn("pos", F.row_number().over(
         Window.orderBy(F.col("v").desc_nulls_last(), F.col("id"))))
     assert sorted(got.select("id", "pos").collect()) == sorted(want.select("id", "pos").collect())
 
 
-def test_positions_do_not_depend_on_partitions(frame, path):
+def test_positions_do_not_depend_on_partitions(frame):
     order = [F.col("g").asc_nulls_first(), F.col("id")]
     a = ordering.global_positions(frame.coalesce(1), order, "pos", partitions=1)
     b = ordering.global_positions(frame.repartition(13), order, "pos", partitions=5)
     assert sorted(a.select("id", "pos").collect()) == sorted(b.select("id", "pos").collect())
 
 
-def test_running_sum(frame, path):
+def test_running_sum(frame):
     order = [F.col("id")]
     got = ordering.global_running_sum(frame, order, "v", "pos", "run")
     rows = sorted(frame.collect(), key=lambda r: r["id"])
@@ -50,7 +43,7 @@ def test_running_sum(frame, path):
     assert {r["id"]: (r["pos"], r["run"]) for r in got.collect()} == want
 
 
-def test_rank_within_matches_sql_rank(frame, path):
+def test_rank_within_matches_sql_rank(frame):
     got = ordering.rank_within(frame, ["g"], "v", "rk")
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     want = frame.withColumn("rk", F.rank().over(w))

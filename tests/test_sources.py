@@ -20,7 +20,8 @@ def test_tsv_lines_are_numbered_across_files(spark, tmp_path):
         HEADER + "\r\n" + "O'Neil Ray\t3 St\tZ\tL\tR\t\t\t\t\t\t\r\n\r\n")
     df = read_sales_tsv(spark, str(folder)).orderBy("line_id").collect()
     assert [(r["line_id"], r["source_file"].rsplit("/", 1)[-1], r["line_no"]) for r in df] == [
-        (1, "a.tsv", 2), (2, "a.tsv", 3), (3, "b.tsv", 2)]
+        (1, "a.tsv", 2), (2, "a.tsv", 3), (3, "b.tsv", 2), (4, "b.tsv", 3)]
+    assert [r["n_fields"] for r in df] == [11, 11, 11, 1]
     assert df[1]["address"] == '"2 St'
     assert df[2]["name"] == "O'Neil Ray" and df[2]["product_names"] is None
 
