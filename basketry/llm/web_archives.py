@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.session import checkpoint_root
+
 CAPTURE_SCHEMA = ("record_id string, uri string, ip string, date string, content_type string, "
                   "http binary, payload binary, payload_digest string")
 RECORD_SCHEMA = ("record_id string, record_type string, uri string, date string, refers_to string, "
@@ -187,8 +189,10 @@ def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, order:
 
 
 def whole_payloads(records: DataFrame) -> DataFrame:
-    """``records`` with ``payload_bytes`` of the full payload, for revisits that of the record they refer to."""
-    own = records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload")
+    """``records`` with ``payload_bytes`` of the full payload in place of the payload itself; for
+    revisits that of the record they refer to.  The archives are read once."""
+    checkpoint_root(records.sparkSession)
+    own = records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload").checkpoint()
     stored = (own.where("record_type <> 'revisit'")
               .select(F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("_stored")))
     return (own.join(stored, "refers_to", "left")
