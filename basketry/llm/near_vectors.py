@@ -3,9 +3,8 @@
 The graph starts from leaves: vectors sorted by the sides of random planes they lie on, cut into
 runs of equal length whose members are compared with each other.  It is then refined by
 NN-descent: the neighbours of every vector are compared with one another, and each keeps the
-nearest it has met.  An audit against whole comparisons of some vectors decides whether another
-round is needed.  Vectors whose list holds nothing but links may have more of them than the list
-can hold, so their whole group is compared in blocks.
+nearest it has met.  Vectors whose list holds nothing but links may have more of them than the list
+can hold, so they are compared with all vectors, and their whole group is counted in blocks.
 """
 
 from __future__ import annotations
@@ -33,6 +32,9 @@ AUDITED = 1024
 AUDITED_RECALL = 0.98
 MOST_ROUNDS = 8
 
+# Crowded vectors that each task holds while it compares them with its own.
+CROWDED_ROWS = 100_000
+
 # Single precision finds neighbours; links are decided in double precision.
 SEARCH_MARGIN = 1e-4
 
@@ -169,6 +171,45 @@ def neighbour_lists(nodes: DataFrame, threshold: float, most: int) -> DataFrame:
     return lists
 
 
+def _links_between_groups(nodes: DataFrame, components: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """``a`` and ``b``: links that join the group of a crowded node to another group.
+
+    Crowded nodes are compared with all nodes, a bounded number of them at a time.  Of the links
+    between two groups a batch of nodes passes on one, since one is enough to join them.
+    """
+    grouped = (nodes.join(components, "node", "left")
+               .select("node", F.coalesce("component", "node").alias("component"), "unit").checkpoint())
+    asked = grouped.join(crowded, "node").withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    parts = -(-asked.count() // CROWDED_ROWS)
+    found = grouped.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+
+    def joined(part: int) -> DataFrame:
+        chosen = asked.where(F.pmod(F.xxhash64("place"), F.lit(parts)) == part).select("node", "component", "unit").toArrow()
+        shared = nodes.sparkSession.sparkContext.broadcast(
+            (chosen.column(0).to_numpy(), chosen.column(1).to_numpy(), _matrix(chosen.column(2).combine_chunks(), np.float64)))
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids, groups, rows = shared.value
+            for batch in batches:
+                own, own_groups, own_rows = batch.column(0).to_numpy(), batch.column(1).to_numpy(), _matrix(batch.column(2), np.float64)
+                links = {}
+                for i in range(0, len(own), BLOCK_ROWS):
+                    for j in range(0, len(ids), BLOCK_ROWS):
+                        near = own_rows[i:i + BLOCK_ROWS] @ rows[j:j + BLOCK_ROWS].T >= threshold
+                        near &= own_groups[i:i + BLOCK_ROWS, None] != groups[j:j + BLOCK_ROWS]
+                        x, y = np.nonzero(near)
+                        pairs, at = np.unique(np.stack([own_groups[i + x], groups[j + y]]), axis=1, return_index=True)
+                        links.update(zip(zip(*pairs.tolist()), zip(own[i + x[at]].tolist(), ids[j + y[at]].tolist())))
+                ends = np.array(list(links.values()), dtype=np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
+        return grouped.mapInArrow(compare, "a long, b long").checkpoint()
+
+    for part in range(parts):
+        found = found.union(joined(part))
+    return found
+
+
 def _exact_links(nodes: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
     """``a`` and ``b`` of the listed pairs whose cosine in double precision reaches the threshold."""
 
@@ -243,8 +284,11 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, neighbours: int =
     both = links.union(links.select("b", "a")).toDF("node", "other")
     counted = (both.join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy("node")
                .agg(F.sum("copies").alias("linked"), F.count("other").alias("listed")))
-    crowded = counted.where(F.col("listed") >= neighbours).join(components, "node").select("component").distinct()
-    members = components.join(crowded, "component").join(nodes.select("node", "copies", "unit"), "node")
+    crowded = counted.where(F.col("listed") >= neighbours).select("node").checkpoint()
+    between = _links_between_groups(nodes, components, crowded, threshold)
+    if not between.isEmpty():
+        components = connected_components(links.union(between), "a", "b")
+    members = components.join(components.join(crowded, "node").select("component").distinct(), "component").join(nodes.select("node", "copies", "unit"), "node")
     groups = (nodes.select("same", "node", "copies").join(counted, "node", "left").join(components, "node", "left")
               .join(_links_in_groups(members, threshold), "node", "left")
               .select("same", F.coalesce("component", "node").alias("component_id"),

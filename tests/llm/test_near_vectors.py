@@ -34,6 +34,18 @@ def test_links_equal_those_of_all_pairs(spark):
     assert sorted(map(tuple, near_vectors(vectors).collect())) == sorted(wanted)
 
 
+def test_one_link_joins_two_crowds(spark):
+    """Both ends of the only link between the crowds have more nearer neighbours than a list holds."""
+    rng = np.random.default_rng(2)
+    angles = np.radians([0] * 30 + [5, 23] + [28] * 30)
+    rows = np.concatenate([np.cos(angles)[:, None], np.sin(angles)[:, None], 0.001 * rng.standard_normal((62, 14))], axis=1)
+    rows = list(enumerate(rows.tolist()))
+    wanted = by_hand(rows)
+    assert {component for _, _, component, _ in wanted} == {0}
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, near_vectors(vectors).collect())) == wanted
+
+
 def test_empty_table_and_null_identifier(spark):
     vectors = spark.createDataFrame([(None, [1.0, 0.0]), (3, [1.0, 0.0])], "vec_id long, embedding array<double>")
     assert sorted(map(tuple, near_vectors(vectors).collect()), key=str) == [(3, 0, 3, True), (None, 0, None, True)]
