@@ -3,13 +3,17 @@
 The graph starts from leaves: vectors sorted by the sides of random planes they lie on, cut into
 runs of equal length whose members are compared with each other.  It is then refined by
 NN-descent: the neighbours of every vector are compared with one another, and each keeps the
-nearest it has met.  Vectors whose list holds nothing but links may have more of them than the list
-can hold, so they are compared with all vectors, and their whole group is counted in blocks.
+nearest it has met.  Some vectors get a partner just within the threshold, and the search goes on
+until it has found nearly all of these hardest links, however rare links are in the table.
+
+Vectors whose list holds nothing but links may have more of them than the list can hold, so they
+are compared with all vectors, and their whole group is counted in blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +31,9 @@ NEIGHBOURS = 12
 PLANES = 30
 FORESTS = 6
 
-# Vectors whose neighbours are found by comparing them with all others, to audit the graph.
+# Vectors that get a made-up partner at the threshold, and the share of partners to be found.
 AUDITED = 1024
 AUDITED_RECALL = 0.98
-MOST_ROUNDS = 8
 
 # Crowded vectors that each task holds while it compares them with its own.
 CROWDED_ROWS = 100_000
@@ -137,38 +140,59 @@ def _from_neighbours(nodes: DataFrame, lists: DataFrame, most: int) -> DataFrame
     return groups.mapInArrow(compare, "node long, other long, cosine float")
 
 
-def _recall(nodes: DataFrame, lists: DataFrame, threshold: float, most: int) -> float:
-    """Share of the links of ``AUDITED`` vectors that their lists hold, as far as they have room."""
-    queries = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "search").toArrow()
-    asked = nodes.sparkSession.sparkContext.broadcast(
-        (queries.column(0).to_numpy(), _matrix(queries.column(1).combine_chunks(), np.float32)))
+def _with_partners(nodes: DataFrame, threshold: float) -> DataFrame:
+    """``key`` and ``search`` of all nodes, and of a partner at the threshold for ``AUDITED`` of them.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, wanted = asked.value
-        for batch in batches:
-            rows = _matrix(batch.column(1), np.float32)
-            near = (wanted @ rows.T >= threshold + SEARCH_MARGIN) & (ids[:, None] != batch.column(0).to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near.sum(axis=1))], names=["node", "links"])
+    The partner of ``key`` is ``-1 - key``.  Its direction from the node is random.
+    """
+    cosine = min(threshold, 1.0)
+
+    @F.arrow_udf("binary")
+    def partner(keys: pa.Array, units: pa.Array) -> pa.Array:
+        rows = _matrix(units, np.float32).astype(np.float64)
+        aside = np.array([np.random.default_rng(k).standard_normal(rows.shape[1]) for k in keys.to_pylist()]).reshape(rows.shape)
+        aside -= (aside * rows).sum(axis=1, keepdims=True) * rows
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+        beside = cosine * rows + np.sqrt(1 - cosine ** 2) * aside
+        return pa.array([r.tobytes() for r in beside.astype(np.float32)], pa.binary())
 
-    true = (nodes.select("node", "search").mapInArrow(count, "node long, links long")
-            .groupBy("node").agg(F.least(F.sum("links"), F.lit(most)).alias("links")).where("links > 0"))
-    held = lists.where(F.col("cosine") >= threshold + SEARCH_MARGIN).groupBy("node").agg(F.count("node").alias("held"))
-    found, links = true.join(held, "node", "left").agg(F.sum(F.least("links", F.coalesce("held", F.lit(0)))), F.sum("links")).first()
-    return found / links if links else 1.0
+    chosen = nodes.orderBy(F.xxhash64("key")).limit(AUDITED)
+    return nodes.select("key", "search").union(chosen.select(-1 - F.col("key"), partner("key", "search")))
 
 
-def neighbour_lists(nodes: DataFrame, threshold: float, most: int) -> DataFrame:
-    """``node``, ``other`` and ``cosine`` of about the ``most`` nearest neighbours of each node.
+def _recall(lists: DataFrame, threshold: float, most: int) -> float:
+    """Share of the partners that are listed, or whose list or node's list holds nothing but links."""
+    links = F.count_if(F.col("cosine") >= threshold - SEARCH_MARGIN)
+    settled = lists.groupBy("node").agg((F.bool_or(F.col("other") == -1 - F.col("node")) | (links >= most)).alias("settled"))
+    pairs = (settled.groupBy(F.greatest("node", -1 - F.col("node")).alias("pair"))
+             .agg(F.bool_or("settled").alias("settled"), F.min("node").alias("least")).where("least < 0"))
+    return pairs.agg(F.coalesce(F.avg(F.col("settled").cast("double")), F.lit(1.0))).first()[0]
 
-    Rounds follow until the audit finds ``AUDITED_RECALL`` of the links, ``MOST_ROUNDS`` at most.
+
+def neighbour_lists(nodes: DataFrame, threshold: float, most: int) -> tuple[DataFrame, DataFrame]:
+    """Links among about the ``most`` nearest neighbours of each node, and the crowded nodes.
+
+    Links have ``node``, ``other`` and ``cosine``.  The list of a crowded ``node`` holds nothing but
+    links, so it may have more.  Further leaves and rounds follow until ``AUDITED_RECALL`` of the
+    partners are found; the larger the table, the more it takes.
     """
-    lists = _keep_nearest(_from_leaves(nodes, FORESTS, most, 0), most).checkpoint()
-    for seed in range(1, MOST_ROUNDS + 1):
-        lists = _keep_nearest(lists.union(_from_neighbours(nodes, lists, most)), most).checkpoint()
-        if _recall(nodes, lists, threshold, most) >= AUDITED_RECALL:
+    keyed = nodes.select("node", "search").withColumn("key", F.monotonically_increasing_id()).checkpoint()
+    searched = _with_partners(keyed, threshold).withColumnRenamed("key", "node").checkpoint()
+    lists = _keep_nearest(_from_leaves(searched, FORESTS, most, 0), most).checkpoint()
+    for seed in count(1):
+        lists = _keep_nearest(lists.union(_from_neighbours(searched, lists, most)), most).checkpoint()
+        if _recall(lists, threshold, most) >= AUDITED_RECALL:
             break
-        lists = _keep_nearest(lists.union(_from_leaves(nodes, FORESTS, most, seed)), most).checkpoint()
-    return lists
+        lists = _keep_nearest(lists.union(_from_leaves(searched, FORESTS, most, seed)), most).checkpoint()
+
+    near = lists.where((F.col("cosine") >= threshold - SEARCH_MARGIN) & (F.col("node") >= 0))
+    names = keyed.select(F.col("key").alias("_key"), F.col("node").alias("_name"))
+
+    def named(rows: DataFrame, column: str) -> DataFrame:
+        return rows.join(names, F.col(column) == F.col("_key")).withColumn(column, F.col("_name")).drop("_key", "_name")
+
+    crowded = near.groupBy("node").agg(F.count("other").alias("links")).where(F.col("links") >= most).select("node")
+    return named(named(near, "node"), "other"), named(crowded, "node")
 
 
 def _links_between_groups(nodes: DataFrame, components: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
@@ -277,14 +301,14 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, neighbours: int =
     nodes = (rows.where("unit is not null").groupBy("same")
              .agg(F.min("id").alias("node"), F.count("id").alias("copies"), F.first("unit").alias("unit"))
              .withColumn("search", single("unit")).checkpoint())
-    lists = neighbour_lists(nodes, threshold, neighbours)
+    lists, crowded = neighbour_lists(nodes, threshold, neighbours)
     links = _exact_links(nodes, lists, threshold).checkpoint()
     components = connected_components(links, "a", "b")
 
     both = links.union(links.select("b", "a")).toDF("node", "other")
     counted = (both.join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy("node")
-               .agg(F.sum("copies").alias("linked"), F.count("other").alias("listed")))
-    crowded = counted.where(F.col("listed") >= neighbours).select("node").checkpoint()
+               .agg(F.sum("copies").alias("linked")))
+    crowded = crowded.checkpoint()
     between = _links_between_groups(nodes, components, crowded, threshold)
     if not between.isEmpty():
         components = connected_components(links.union(between), "a", "b")

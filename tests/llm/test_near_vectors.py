@@ -1,5 +1,6 @@
 import numpy as np
 
+from basketry.llm import near_vectors as module
 from basketry.llm.near_vectors import near_vectors
 
 
@@ -46,6 +47,19 @@ def test_one_link_joins_two_crowds(spark):
     assert sorted(map(tuple, near_vectors(vectors).collect())) == wanted
 
 
+def test_rare_links_are_found_in_a_table_of_many_leaves(spark, monkeypatch):
+    """Few leaf sets of two vectors part the pairs of a small table as often as those of a very large one."""
+    for name, value in {"BLOCK_ROWS": 2, "FORESTS": 2, "AUDITED": 100}.items():
+        monkeypatch.setattr(module, name, value)
+    rng = np.random.default_rng(3)
+    rows = rng.standard_normal((20_000, 64))
+    rows[:30] = rows[30:60] + 0.32 * rng.standard_normal((30, 64))
+    linked = {i for i, links, _, _ in by_hand(list(enumerate(rows[:60].tolist()))) if links}
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id for r in near_vectors(vectors).where("n_links > 0").collect()}
+    assert len(linked) > 30 and found <= linked and len(found) >= 0.9 * len(linked)
+
+
 def test_empty_table_and_null_identifier(spark):
     vectors = spark.createDataFrame([(None, [1.0, 0.0]), (3, [1.0, 0.0])], "vec_id long, embedding array<double>")
     assert sorted(map(tuple, near_vectors(vectors).collect()), key=str) == [(3, 0, 3, True), (None, 0, None, True)]
