@@ -14,6 +14,8 @@ from basketry.llm.near_vectors import near_vectors
 from basketry.llm.packing import pack_documents
 from basketry.llm.private_data import PATTERNS, find_private_data, span_text
 from basketry.llm.quality import fit_quality_model
+from basketry.llm.ranked_search import search_documents
+from basketry.llm.repeated_spans import cut_repeated_spans
 from basketry.llm.simhash import fingerprint_hex, near_copies
 from basketry.llm.word_bpe import decode_ids, encode_texts
 from basketry.sources.tables import table_path
@@ -103,3 +105,16 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, PATTERNS), _sha256(span_text(entities)).alias("base_sha256"),
                         span_text(F.col("private")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    cut = cut_repeated_spans(_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match each benchmark passage, to find leaked test material."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
