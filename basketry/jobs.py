@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans import adhoc, approx, customers, dashboard, models, publish, quality, reports, trends
+from basketry.plans import adhoc, approx, baskets, customers, dashboard, models, publish, quality, reports, trends
 from basketry.plans.export import ExportNormalizer, load_raw_lines
 from basketry.session import data_set_key, work_path
 from basketry.sources.tables import load_tables, read_table
@@ -343,6 +343,16 @@ def churn_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return models.churn_model_evaluation(load_tables(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`basketry.plans.baskets.products_bought_together`."""
+    return baskets.products_bought_together(load_tables(spark, folder))
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`basketry.plans.baskets.recommend_products`."""
+    return baskets.recommend_products(load_tables(spark, folder))
+
+
 def _export(spark: SparkSession, folder: str) -> ExportNormalizer:
     return ExportNormalizer(load_tables(spark, folder).sales_export)
 
