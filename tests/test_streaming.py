@@ -104,3 +104,69 @@ def test_consumers_final_state(spark, setup):
         (dt.date(2016, 4, 2), 101, 5, 1), (dt.date(2016, 4, 2), 999, 1, 2)]
     distinct = feed.approx_feed_hourly_distinct_customers(tables, src)
     assert distinct.agg(F.sum("Customers")).first()[0] == 4
+
+
+def deliver(spark, feed_dir, rows):
+    spark.createDataFrame(rows, SCHEMAS["order_feed"]).coalesce(1).write.mode("append").parquet(str(feed_dir))
+
+
+def results(tables, src):
+    """What every job returns for the feed so far."""
+    jobs = (feed.stream_region_totals, feed.stream_cancellation_rate, feed.stream_feed_to_order_lines, feed.stream_longest_gap,
+            feed.stream_top_products_daily, feed.stream_feed_dedup)
+    return {job.__name__: sorted(map(str, job(tables, src).collect())) for job in jobs}
+
+
+def test_an_earlier_copy_in_a_later_file_corrects_all_results(spark, setup, tmp_path):
+    tables, feed_dir, _ = setup
+    results(tables, str(feed_dir))
+    feed.stream_hourly_sales(tables, str(feed_dir))
+    # An earlier copy of event 2 with another customer, product and quantity, and one of event 1 that was cancelled.
+    earlier = [(2, 8, 100, 7, "placed", ts(1, 12), ts(1, 12, 0)), (1, 7, 100, 2, "cancelled", ts(1, 10), ts(1, 10, 1))]
+    deliver(spark, feed_dir, earlier)
+    assert feed.stream_feed_dedup(tables, str(feed_dir)).where("event_id = 2").first()["quantity"] == 7
+    together = tmp_path / "together"
+    deliver(spark, together, [*FIRST_FILE, *earlier])
+    assert results(tables, str(feed_dir)) == results(tables, str(together))
+    # Hours that were closed before stay as they are.
+    hours = collect(feed.stream_hourly_sales(tables, str(feed_dir)), "window_start", "Events", "Units")
+    assert [(r[0].hour, *r[1:]) for r in hours] == [(10, 1, 2), (12, 1, 1)]
+    # The same copies once more change nothing.
+    deliver(spark, feed_dir, earlier)
+    assert results(tables, str(feed_dir)) == results(tables, str(together))
+
+
+def test_a_late_event_splits_the_longest_gap(spark, setup):
+    tables, feed_dir, _ = setup
+
+    def gaps():
+        return collect(feed.stream_longest_gap(tables, str(feed_dir)), "customer_id", "Events", "MaxGapMinutes")
+
+    deliver(spark, feed_dir, [(10, 7, 100, 1, "placed", ts(1, 22), ts(1, 22)), (11, 8, 100, 1, "placed", ts(1, 1), ts(1, 1))])
+    assert gaps() == [(7, 3, 600.0)]
+    deliver(spark, feed_dir, [(12, 7, 100, 1, "placed", ts(1, 15), ts(3, 1)), (13, 7, 100, 1, "placed", ts(1, 15), ts(3, 1))])
+    assert gaps() == [(7, 5, 420.0)]
+    deliver(spark, feed_dir, [(14, 8, 100, 1, "placed", ts(1, 1), ts(3, 2))])
+    assert gaps() == [(7, 5, 420.0), (8, 2, 0.0)]
+
+
+def test_closed_hours_do_not_depend_on_the_split_and_are_written_once(spark, setup, tmp_path):
+    tables, _, _ = setup
+    rows = [(i, 7, 100, 1, "placed" if i % 5 else "cancelled", ts(1, i // 6, i % 6 * 10), ts(1, i // 6, i % 6 * 10 + 3)) for i in range(60)]
+    rows += [(i + 100, 7, 101, 1, "placed", ts(1, i), ts(1, i + 1)) for i in range(0, 9, 2)]
+    rows.sort(key=lambda row: row[-1])
+
+    def final(name, sizes):
+        at = 0
+        for size in sizes:
+            deliver(spark, tmp_path / name, rows[at:at + size])
+            at += size
+            found = collect(feed.stream_hourly_sales_final(tables, str(tmp_path / name)), "window_start", "Events", "Units", "Sales")
+        return found
+
+    whole = final("whole", [len(rows)])
+    # The latest order is placed at 9:50, so the watermark is 8:50.
+    assert [r[0].hour for r in whole] == list(range(8)) and whole[0][1:] == (5, 5, 8.25)
+    assert final("split", [7, 20, 1, len(rows) - 28]) == whole
+    everything = feed.stream_hourly_sales(tables, str(tmp_path / "split"))
+    assert [r["window_start"].hour for r in everything.collect()] == list(range(10))
