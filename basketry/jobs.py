@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans import adhoc, approx, baskets, customers, dashboard, models, publish, quality, reports, trends
+from basketry.plans import adhoc, approx, baskets, customer_sync, customers, dashboard, models, publish, quality, reports, trends
 from basketry.plans.export import ExportNormalizer, load_raw_lines
 from basketry.session import data_set_key, work_path
 from basketry.sources.tables import load_tables, read_table
@@ -358,6 +358,16 @@ def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.recommend_products(load_tables(spark, folder))
 
 
+def sales_flat_table(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`basketry.plans.publish.sales_flat_table`."""
+    return publish.sales_flat_table(load_tables(spark, folder))
+
+
+def sync_customers_from_export(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`basketry.plans.customer_sync.sync_customers_from_export`."""
+    return customer_sync.sync_customers_from_export(load_tables(spark, folder))
+
+
 def _export(spark: SparkSession, folder: str) -> ExportNormalizer:
     return ExportNormalizer(load_tables(spark, folder).sales_export)
 
@@ -460,3 +470,8 @@ def normalize_sales_export(spark: SparkSession, folder: str) -> DataFrame:
 def load_raw_export(spark: SparkSession, folder: str) -> DataFrame:
     """Load unsplit export lines into the six tables and account for every line of each file."""
     return load_raw_lines(read_table(spark, folder, "raw_export"), work_path(spark, "raw", data_set_key(folder)))
+
+
+def publish_raw_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Load unsplit export lines and save the six tables and the fixed reports as comma-separated text."""
+    return publish.publish_raw_export(read_table(spark, folder, "raw_export"), work_path(spark, "published", data_set_key(folder)))
