@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,9 @@ SHORT_WORD = 64
 NO_RANK = np.int32(2**31 - 1)
 WORD_END = "</w>"
 
-# Remembered words per Python worker; the memory is emptied when it is full.
-REMEMBERED_WORDS = 600_000
+# Words, and pieces of text between white space, that a Python worker remembers; the older half is
+# forgotten when a memory is full.
+REMEMBERED_WORDS = 700_000
 
 # Characters of text whose words are looked up together.
 GROUP_CHARS = 2_000_000
@@ -77,6 +79,8 @@ class WordBpe:
         self._bytes = {c: b for b, c in enumerate(byte_alphabet())}
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._known: dict[str, bytes] = {}
+        self._special_ids: dict[str | bytes, bytes] = {name: i.to_bytes(4, "little") for name, i in self.special.items()}
+        self._ids = dict(self._special_ids)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
@@ -146,10 +150,30 @@ class WordBpe:
                         heapq.heappush(waiting, (r, a, parts[a], parts[b]))
         return np.array([p for p in parts if p >= 0], dtype="<u4").tobytes()
 
+    def _words_of(self, pieces: list[str]) -> tuple[list[str], list[int], list[bytes]]:
+        """The pieces, the end of each one's words, and the words, found in one pass over all pieces.
+
+        Letters tell the words of one piece from the next one's, so nothing is returned if the pattern
+        leaves any out.
+        """
+        lowered = " ".join(pieces).lower()
+        words = self._words.findall(lowered)
+        word_ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)))
+        piece_ends = np.cumsum(np.fromiter(map(len, lowered.split(" ")), dtype=np.int64))
+        if not words or word_ends[-1] != piece_ends[-1]:
+            return [], [], []
+        return list(pieces), np.searchsorted(word_ends, piece_ends, "right").tolist(), " ".join(words).encode().split(b" ")
+
     def _learn(self, chunks: Iterable[str]) -> None:
         """Encode text pieces without white space and remember their ids."""
-        names, ends, words = [], [], []
+        plain_pieces, others = [], []
         for chunk in chunks:
+            plain = "<" not in chunk and (chunk.isascii() or max(chunk) < SETTLED_BELOW)
+            (plain_pieces if plain else others).append(chunk)
+        names, ends, words = self._words_of(plain_pieces)
+        if len(names) < len(plain_pieces):
+            others += plain_pieces
+        for chunk in others:
             for part in self._specials.split(chunk) if "<" in chunk and self._specials else (chunk,):
                 if part in self.special:
                     words.append(part)
@@ -161,9 +185,9 @@ class WordBpe:
                               for w, _ in self._library.pre_tokenizer.pre_tokenize_str(plain)]
             names.append(chunk)
             ends.append(len(words))
-        ids: dict[str | bytes, bytes] = {name: i.to_bytes(4, "little") for name, i in self.special.items()}
+        ids = self._ids
         by_width: dict[int, list[bytes]] = {}
-        for word in set(words) - self.special.keys():
+        for word in (w for w in set(words) if w not in ids):
             if len(word) > SHORT_WORD:
                 ids[word] = self._encode_long(word)
             else:
@@ -177,11 +201,13 @@ class WordBpe:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers; null counts as the empty text."""
         split = [_WHITE_SPACE.split(t) if _INFORMATION_SEPARATORS.search(t) else t.split() for t in (x or "" for x in texts)]
-        new = set().union(*split) - self._known.keys()
-        if len(self._known) + len(new) > REMEMBERED_WORDS:
-            self._known.clear()
-            new = set().union(*split)
-        self._learn(new)
+        chunks = set().union(*split)
+        if len(self._known) + len(chunks) > REMEMBERED_WORDS:
+            _forget_older_half(self._known)
+        if len(self._ids) > REMEMBERED_WORDS:
+            _forget_older_half(self._ids)
+            self._ids.update(self._special_ids)
+        self._learn([c for c in chunks if c not in self._known])
         return [b"".join(map(self._known.__getitem__, chunks)) for chunks in split]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -190,6 +216,11 @@ class WordBpe:
         return " ".join([t for t in map(get, ids.tolist()) if t is not None])
 
 
+def _forget_older_half(memory: dict) -> None:
+    for name in list(islice(memory, len(memory) // 2)):
+        del memory[name]
+
+
 def text_groups(texts: pa.Array) -> Iterator[list[str | None]]:
     """The texts in order, in lists of about ``GROUP_CHARS`` characters."""
     group, chars = [], 0
