@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.columns import shuffle_partitions, whole_text
 
-ANCHOR = 16
+ANCHOR = 24
 
 # Text of one volume, and positions whose hashes are held at a time.
 VOLUME_BYTES = 16 << 20
@@ -58,7 +58,9 @@ def anchored_strings(text: bytes, ends: np.ndarray, length: int) -> Iterator[tup
         part = text[at:at + _BLOCK + length - 1]
         eight = np.ndarray(len(part) - 7, "<u8", part, strides=(1,))
         pieces = len(part) - ANCHOR + 1
-        hashes = _mixed(eight[:pieces] * np.uint64(0xD6E8FEB86659FD93) + _mixed(eight[ANCHOR - 8:][:pieces]))
+        hashes = np.zeros(pieces, dtype=np.uint64)
+        for word in range(0, ANCHOR, 8):
+            hashes = _mixed(hashes * np.uint64(0xD6E8FEB86659FD93) + eight[word:word + pieces])
         lowest = hashes & ~_PLACE | np.arange(pieces, dtype=np.uint64)
         width = 1
         while width * 2 <= span:
@@ -159,12 +161,12 @@ def cut_repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id"
 
     Texts are UTF-8 bytes.  ``removed`` lists the maximal removed runs as ``start`` and ``end``
     (exclusive) in bytes, and ``kept`` is the rest, which can end inside a character.  ``length`` is
-    at least 23, and identifiers are whole numbers.  Null texts count as empty.  Rows with equal
+    at least 24, and identifiers are whole numbers.  Null texts count as empty.  Rows with equal
     identifiers are one document and leave each other whole; rows with a null identifier come last
     and leave each other whole, too.  An empty table gives an empty result.
     """
-    if length < ANCHOR + 7:
-        raise ValueError(f"length must be at least {ANCHOR + 7}")
+    if length < ANCHOR:
+        raise ValueError(f"length must be at least {ANCHOR}")
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).cast("long").alias("_id"), whole_text(text_col).cast("binary").alias("_text"))
     total = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0

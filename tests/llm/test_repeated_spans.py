@@ -70,9 +70,9 @@ def test_equals_the_definition(spark):
 
 def test_other_length_and_small_volumes(spark):
     rows = made_up_texts(2, 60)
-    assert found(spark, rows, length=23, volume_bytes=500) == expected(rows, 23)
+    assert found(spark, rows, length=24, volume_bytes=500) == expected(rows, 24)
     with pytest.raises(ValueError):
-        cut_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"), length=22)
+        cut_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"), length=23)
 
 
 def test_texts_longer_than_a_block_and_a_third_of_all_rows_alike(spark):
