@@ -37,11 +37,24 @@ def split_customer_name(name: Column) -> tuple[Column, Column]:
     return F.get(parts, 0), F.coalesce(F.get(parts, 1), F.lit(""))
 
 
+def _place(order: Sequence[str]) -> Column:
+    """One exact number that sorts like the columns of ``order``."""
+    place = F.col(order[0]).cast("decimal(19,0)")
+    for column in order[1:]:
+        place = place * F.lit(10**10).cast("decimal(11,0)") + F.col(column).cast("decimal(10,0)")
+    return place
+
+
 def dedupe_first_seen(df: DataFrame, keys: Sequence[str], attrs: Sequence[str],
                       order: Sequence[str]) -> DataFrame:
-    """One row per key with the attributes of its earliest row by ``order`` (ties: any)."""
-    first = F.min_by(F.struct(*attrs), F.struct(*order)).alias("_first")
-    return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{a}").alias(a) for a in attrs])
+    """One row per key with the attributes of its earliest row by ``order`` (ties: any).
+
+    ``order`` is one or two columns of whole numbers, the second of them below 10 billion.  Rows are
+    first hashed down to each key's different attributes with a number for their earliest place, so
+    only these few are sorted and not the rows."""
+    variants = df.groupBy(*keys, *attrs).agg(F.min(_place(order)).alias("_place"))
+    first = F.min_by(F.struct(*attrs), "_place").alias("_first")
+    return variants.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{a}").alias(a) for a in attrs])
 
 
 def assign_sorted_ids(df: DataFrame, order: Sequence[Column], id_col: str) -> DataFrame:

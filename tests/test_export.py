@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry import jobs
+from basketry.operators.wrangle import dedupe_first_seen
 from basketry.plans.export import ExportNormalizer, load_raw_lines
 from basketry.sources.tables import SCHEMAS
 
@@ -170,3 +171,13 @@ def test_a_replaced_export_is_read_again(spark, tmp_path):
         assert [r["Region"] for r in jobs.export_region_table(spark, folder).collect()] == [region]
     jobs.normalize_sales_export(spark, folder)
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_first_seen_values_do_not_sort_the_rows(spark):
+    rows = [("a", "x", 2, 1), ("a", "y", 1, 3), ("a", "z", 1, 2), ("b", None, 5, 1), ("b", "x", 5, 2), (None, "q", 2**40, 9)] * 3
+    df = spark.createDataFrame(rows, "k string, v string, line_id long, position int")
+    first = dedupe_first_seen(df, ["k"], ["v"], ["line_id", "position"])
+    assert sorted(map(tuple, first.collect()), key=str) == sorted([("a", "z"), ("b", None), (None, "q")], key=str)
+    plan = first._jdf.queryExecution().sparkPlan().toString()
+    below = plan[plan.index("HashAggregate(keys=[k#"):]
+    assert "_place" in below and "Sort" not in below
