@@ -313,6 +313,11 @@ def stream_hourly_sales_final(spark: SparkSession, folder: str) -> DataFrame:
     return feed.stream_hourly_sales_final(load_tables(spark, folder))
 
 
+def stream_dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`basketry.streaming.feed.stream_dashboard_cube`."""
+    return feed.stream_dashboard_cube(load_tables(spark, folder))
+
+
 def stream_cancellation_rate(spark: SparkSession, folder: str) -> DataFrame:
     """See :func:`basketry.streaming.feed.stream_cancellation_rate`."""
     return feed.stream_cancellation_rate(load_tables(spark, folder))

@@ -22,6 +22,9 @@ from basketry.sources.tables import SalesTables
 
 def dashboard_lines(t: SalesTables, keys: dict[str, Column] | None = None,
                     place_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Partial sums of the dashboard lines with ``keys`` and place names, from stored sums if there are any."""
+    if t.dashboard_rows is not None:
+        return t.dashboard_rows
     return lines_with_places(t, priced_lines(t, with_category=True), keys or {}, "region",
                              place_columns)
 

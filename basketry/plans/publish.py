@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from basketry.functions.money import cents_to_double
 from basketry.functions.text import full_name
 from basketry.operators.joins import CUSTOMER_BROADCAST_ROWS, broadcast_checked
 from basketry.plans import dashboard, reports
+from basketry.plans.cube import dashboard_rows, sales_cube
 from basketry.plans.export import load_raw_lines
 from basketry.plans.lines import customer_places, priced_lines
 from basketry.session import data_set_key, work_path
@@ -58,8 +61,12 @@ def export_report_files(t: SalesTables, out_dir: str | None = None) -> DataFrame
 
 def refresh_dashboard_extracts(t: SalesTables, out_dir: str | None = None) -> DataFrame:
     """Recompute every dashboard dataset with default parameters and store each as a
-    Parquet table, replacing the previous extract; returns each dataset's row count."""
+    Parquet table, replacing the previous extract; returns each dataset's row count.
+
+    The order lines are read once, into a stored table of sums that all datasets come from."""
     base = (out_dir or work_path(t.spark, "dashboard", data_set_key(t.folder))).rstrip("/")
+    write_table(sales_cube(t, t.order_line.withColumn("change", F.lit(1))), f"{base}/sales_cube")
+    t = replace(t, dashboard_rows=dashboard_rows(read_written(t.spark, f"{base}/sales_cube")))
     counts = []
     for name, build in DASHBOARD.items():
         path = f"{base}/{name}"

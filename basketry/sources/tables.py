@@ -96,11 +96,14 @@ def forget_row_counts() -> None:
 
 @dataclass
 class SalesTables:
-    """The six normalized tables of one data set, plus the raw export and the order feed."""
+    """The six normalized tables of one data set, plus the raw export and the order feed.
+
+    ``dashboard_rows`` may hold sums that the dashboard datasets read in place of the order lines."""
 
     spark: SparkSession
     folder: str
     _frames: dict[str, DataFrame] = field(default_factory=dict)
+    dashboard_rows: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:

@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions.calendar import utc_date, utc_hour_start
-from basketry.functions.money import line_cents, money, price_cents
+from basketry.functions.money import cents_to_double, line_cents, money, price_cents
 from basketry.operators.joins import CUSTOMER_BROADCAST_ROWS, broadcast_checked
+from basketry.plans.cube import CUBE_KEYS, CUBE_SUMS, merge_cubes, sales_cube
 from basketry.plans.lines import customer_places
 from basketry.session import data_set_key, work_path
+from basketry.sources.sinks import read_written, write_table
 from basketry.sources.tables import SCHEMAS, SalesTables
 
 FEED_SCHEMA = SCHEMAS["order_feed"]
@@ -159,6 +161,11 @@ class FeedPipeline:
         """The deduplicated events so far (batch form)."""
         return in_force(self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).drop("batch_id"), "event_id")
 
+    def is_written(self, path: str) -> bool:
+        """Whether a whole table was stored at ``path``."""
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        return marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
     def latest_event_time(self) -> dt.datetime | None:
         """Latest event time of all feed rows so far; a row received before its order time counts as of then."""
         return self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{self.root}/progress").agg(F.max("event_time")).first()[0]
@@ -343,6 +350,33 @@ def approx_feed_hourly_distinct_customers(t: SalesTables, feed_path: str | None
             .orderBy("window_start"))
 
 
+CUBE_SCHEMA = T.StructType([*(T.StructField(key, T.LongType() if key == "Year" else T.StringType()) for key in CUBE_KEYS),
+                            *(T.StructField(name, T.LongType()) for name in CUBE_SUMS)])
+
+
+def stream_dashboard_cube(t: SalesTables, feed_path: str | None = None) -> DataFrame:
+    """Sales by place, product and quarter over the stored order lines and all placed events.
+
+    The stored order lines are summed up once, when the job first runs; after that each batch adds the sums
+    of its own events.  The merged table is stored for readers and replaced as a whole."""
+    pipe = FeedPipeline(t, feed_path)
+    history = f"{pipe.root}/cube_history"
+    if not pipe.is_written(history):
+        write_table(sales_cube(t, t.order_line.withColumn("change", F.lit(1))), history)
+
+    def partial(batch: DataFrame) -> DataFrame:
+        return sales_cube(t, FeedPipeline.placed(batch).withColumn("order_date", utc_date("order_ts")))
+
+    parts = pipe.run_consumer("cube_changes", partial, CUBE_SCHEMA)
+    cube = merge_cubes(parts.unionByName(t.spark.read.schema(CUBE_SCHEMA).parquet(history)))
+    write_table(cube.select(
+        F.col("region_name").alias("Region"), F.col("country_name").alias("Country"), F.col("city").alias("City"),
+        F.col("category_name").alias("ProductCategory"), F.col("product_name").alias("ProductName"), "Year", "Quarter",
+        F.col("lines").alias("OrderLines"), F.col("units").alias("Units"),
+        F.when(F.col("priced") > 0, cents_to_double("sales")).alias("Sales")), f"{pipe.root}/dashboard_cube")
+    return read_written(t.spark, f"{pipe.root}/dashboard_cube")
+
+
 GAP_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("Events", T.LongType()),
                            T.StructField("MaxGapMinutes", T.DoubleType()), T.StructField("LastOrder", T.TimestampType()),
                            T.StructField("batch_id", T.LongType())])

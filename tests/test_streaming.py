@@ -44,6 +44,7 @@ def setup(spark, tmp_path):
     }
     from decimal import Decimal
     dims["product_dim"] = [(100, "Green", Decimal("1.50"), 1), (101, "Black", Decimal("2.25"), 1)]
+    dims["order_line"] = [(1, 7, 101, dt.date(2016, 4, 9), 2), (2, 8, 101, dt.date(2015, 4, 9), 1)]
     for name, rows in dims.items():
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(root / f"{name}.parquet"))
     feed_dir = tmp_path / "feed"
@@ -113,7 +114,7 @@ def deliver(spark, feed_dir, rows):
 def results(tables, src):
     """What every job returns for the feed so far."""
     jobs = (feed.stream_region_totals, feed.stream_cancellation_rate, feed.stream_feed_to_order_lines, feed.stream_longest_gap,
-            feed.stream_top_products_daily, feed.stream_feed_dedup)
+            feed.stream_top_products_daily, feed.stream_feed_dedup, feed.stream_dashboard_cube)
     return {job.__name__: sorted(map(str, job(tables, src).collect())) for job in jobs}
 
 
