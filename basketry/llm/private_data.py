@@ -1,9 +1,10 @@
 """Personal data in documents, and the words that give it away.
 
 Patterns find the protected entities: mail and network addresses, card and phone numbers.  What a
-word reveals about one of them is measured over the whole corpus: the pointwise mutual information
-of word and entity, as a share of the information in the entity itself.  A word that mostly stands
-beside one entity reveals nearly all of it, and is withheld wherever it appears.
+word reveals about one of them is measured over the whole corpus: their pointwise mutual
+information, against the information in the entity and in the word.  Where hardly any of either
+is left, each gives the other away, and the word is withheld wherever it appears.  Small counts
+are discounted, and entities that occur once are treated like all others.
 
 Everything is made of Spark's own expressions.
 """
@@ -32,13 +33,13 @@ TERM = "term"
 # Words on either side of an entity that count as standing beside it.
 WINDOW = 8
 
-# Different surroundings in which a word must stand beside an entity, and the share of the
-# entity's information from which it is withheld.
-LEAST_SURROUNDINGS = 3
-DISCLOSURE = 0.95
+# Information that a withheld word leaves unknown about its entity, and the entity about the word,
+# at most; and the documents added to each count to discount small ones.
+LEFT_BITS = 1.0
+DOUBT = 0.5
 
-# Documents with terms up to which their list is sent to every task.
-BROADCAST_DOCUMENTS = 100_000
+# Terms, and documents with terms, up to which their list is sent to every task.
+BROADCAST_ROWS = 100_000
 
 WORD = "[\\p{L}\\p{N}]+"
 
@@ -88,35 +89,36 @@ def add_entities(docs: DataFrame, text_col: str = "text", spans_col: str = "enti
     return found.withColumn(spans_col, F.concat(*map(spans, PATTERNS))).drop(*[f"_{kind}" for kind in PATTERNS])
 
 
-def revealing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
+def revealing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", left_bits: float = LEFT_BITS) -> DataFrame:
     """``id_col`` and ``terms``: for every document that has some, the words that reveal an entity.
 
-    Words beside entities are the candidates; their occurrences are counted in all texts.
+    Words beside entities, but for parts of other entities, are the candidates.  Documents are
+    counted that hold the word, the entity, and the word beside the entity.
     """
     checkpoint_root(docs.sparkSession)
-    beside = (add_entities(docs.select(text_col), text_col).select(F.explode("entities").alias("span"))
-              .select(F.struct("span.kind", "span.value").alias("entity"), F.xxhash64("span.before", "span.after").alias("around"),
-                      F.lower(F.concat_ws(" ", "span.before", "span.after")).alias("words"))).checkpoint()
-    entities = beside.groupBy("entity").agg(F.count("around").alias("n_entity"))
-    pairs = (beside.select("entity", "around", F.explode(F.array_distinct(_matches(F.col("words"), WORD))).alias("word"))
-             .groupBy("entity", "around", "word").agg(F.count("word").alias("n"))
-             .groupBy("entity", "word").agg(F.sum("n").alias("n_both"), F.count("around").alias("surroundings"))
-             .where(F.col("surroundings") >= LEAST_SURROUNDINGS).join(entities, "entity").checkpoint())
+    other_entities = F.lit("|".join(PATTERNS.values()))
+    around = F.regexp_replace(F.concat_ws(" ", "span.before", "span.after"), other_entities, F.lit(" "))
+    beside = (add_entities(docs.select(text_col), text_col)
+              .select(F.monotonically_increasing_id().alias("row"), F.explode("entities").alias("span"))
+              .select("row", F.struct("span.kind", "span.value").alias("entity"),
+                      F.array_distinct(_matches(F.lower(around), WORD)).alias("words")).checkpoint())
+    entities = beside.select("row", "entity").distinct().groupBy("entity").agg(F.count("row").alias("n_entity"))
+    pairs = (beside.select("row", "entity", F.explode("words").alias("word")).distinct()
+             .groupBy("entity", "word").agg(F.count("row").alias("n_both")))
 
-    words = docs.select(id_col, F.explode(_matches(F.lower(F.coalesce(text_col, F.lit(""))), WORD)).alias("word"))
+    in_docs = docs.select(id_col, F.explode(F.array_distinct(_matches(F.lower(F.coalesce(text_col, F.lit(""))), WORD))).alias("word"))
+    counted = in_docs.groupBy("word").agg(F.count("word").alias("n_word"))
 
-    def occurrences(wanted: DataFrame) -> DataFrame:
-        return words.join(bounded_broadcast(wanted, BROADCAST_DOCUMENTS), "word")
+    def left(n: str) -> Column:
+        return F.log2((F.col(n) + DOUBT) / F.col("n_both"))
 
-    total = docs.select(F.sum(F.length(text_col) / 6)).first()[0] or 1.0
-    information = F.log(F.lit(float(total)) / F.col("n_entity"))
-    shared = F.log(F.lit(float(total)) * F.col("n_both") / (F.col("n_word") * F.col("n_entity")))
-    counted = occurrences(pairs.select("word").distinct()).groupBy("word").agg(F.count("word").alias("n_word"))
-    terms = pairs.join(counted, "word").where(shared >= disclosure * information).select("word").distinct().checkpoint()
-    return occurrences(terms).groupBy(id_col).agg(F.sort_array(F.collect_set("word")).alias("terms"))
+    terms = (pairs.join(entities, "entity").where(left("n_entity") <= left_bits)
+             .join(counted, "word").where(left("n_word") <= left_bits).select("word").distinct().checkpoint())
+    return (in_docs.join(bounded_broadcast(terms, BROADCAST_ROWS), "word")
+            .groupBy(id_col).agg(F.sort_array(F.collect_set("word")).alias("terms")))
 
 
-def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
+def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", left_bits: float = LEFT_BITS) -> DataFrame:
     """``docs`` with ``private``: kind, start and end (code points, end exclusive) of every span to
     protect, entities first by kind and start, then revealing terms.
 
@@ -124,8 +126,8 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     identifier share their terms; rows without one are matched among themselves.
     """
     plain = docs.drop("private")
-    terms = bounded_broadcast(revealing_terms(plain, id_col, text_col, disclosure).withColumnRenamed(id_col, "_id").checkpoint(),
-                              BROADCAST_DOCUMENTS)
+    terms = bounded_broadcast(revealing_terms(plain, id_col, text_col, left_bits).withColumnRenamed(id_col, "_id").checkpoint(),
+                              BROADCAST_ROWS)
     joined = plain.join(terms.withColumnRenamed("terms", "_terms"), F.col(id_col).eqNullSafe(F.col("_id")), "left")
     text = F.coalesce(F.col(text_col), F.lit(""))
     pattern = F.concat(F.lit("(?iu)(?<![\\p{L}\\p{N}])(?:"), F.array_join("_terms", "|"), F.lit(")(?![\\p{L}\\p{N}])"))

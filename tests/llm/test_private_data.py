@@ -3,7 +3,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketry.llm.private_data import find_private_data, withhold_private_data
+from basketry.llm.private_data import find_private_data, revealing_terms, withhold_private_data
 
 # The plain form of each pattern; all personal data here is made up for the test.
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -25,19 +25,19 @@ def by_hand(text):
             if valid(kind, m.group())]
 
 
-def found(spark, texts):
+def entities(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    return [[tuple(s) for s in r.private] for r in find_private_data(docs).orderBy("doc_id").collect()]
+    return [[tuple(s) for s in r.private if s.kind in PLAIN] for r in find_private_data(docs).orderBy("doc_id").collect()]
 
 
 def test_entities_equal_the_plain_patterns(spark):
-    assert found(spark, TEXTS) == [by_hand(t) for t in TEXTS]
+    assert entities(spark, TEXTS) == [by_hand(t) for t in TEXTS]
 
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.text(alphabet="12+@.- ()ab_é", max_size=60), min_size=100, max_size=200))
 def test_any_text_equals_the_plain_patterns(spark, texts):
-    assert found(spark, texts) == [by_hand(t) for t in texts]
+    assert entities(spark, texts) == [by_hand(t) for t in texts]
 
 
 def test_words_that_give_an_entity_away_are_withheld(spark):
@@ -49,7 +49,29 @@ def test_words_that_give_an_entity_away_are_withheld(spark):
     assert out.columns == docs.columns
     texts = {r.doc_id: r.text for r in out.collect()}
     assert texts == dict(rows) | {i: f"word{i} called [term]{'!' * (i % 2)} at [phone] on day{i}" for i in range(6)} | {
-        300: "only [term] knows", 301: "Tamsinette called [email] twice"}
+        300: "only [term] knows", 301: "[term] called [email] [term]"}
+
+
+def test_words_reveal_entities_that_occur_once_or_twice(spark):
+    """Against counts by hand; all names and numbers are made up for the test."""
+    texts = ["the invoice of Ondrell went to o@mill.example on monday", "the Varga family has +1 212 555 0153 on the door",
+             "ring the Varga house at +1 212 555 0153 on sunday", "Varga and the mill", "the family went on monday",
+             "Pell at 10.0.0.7 or p@mill.example", "Pell again", "the Quill, the quill: q@mill.example", None, ""]
+    texts += ["ring at the door or house on sunday and the invoice of again has mill"] * 3
+    words = [set(re.findall(r"[^\W_]+", (t or "").lower())) for t in texts]
+    spans = [{(k, t[a:b]) for k, a, b in by_hand(t)} for t in texts]
+    expected = set()
+    for i, entities in enumerate(spans):
+        for entity in entities:
+            holds = {j for j, others in enumerate(spans) if entity in others}
+            for word in words[i] - set(re.findall(r"[^\W_]+", " ".join(value.lower() for _, value in entities))):
+                with_word = {j for j, others in enumerate(words) if word in others}
+                if len(holds & with_word) * 2 >= max(len(holds), len(with_word)) + 0.5:
+                    expected.add(word)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    terms = {r.doc_id: r.terms for r in revealing_terms(docs).collect()}
+    assert {"ondrell", "varga", "quill"} <= expected and "pell" not in expected
+    assert terms == {i: sorted(own & expected) for i, own in enumerate(words) if own & expected}
 
 
 def test_empty_table(spark):
