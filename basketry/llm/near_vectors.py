@@ -35,8 +35,8 @@ FORESTS = 6
 AUDITED = 1024
 AUDITED_RECALL = 0.98
 
-# Crowded vectors that each task holds while it compares them with its own.
-CROWDED_ROWS = 100_000
+# Bytes of crowded vectors that each task holds while it compares them with its own.
+CROWDED_BYTES = 64_000_000
 
 # Single precision finds neighbours; links are decided in double precision.
 SEARCH_MARGIN = 1e-4
@@ -204,7 +204,7 @@ def _links_between_groups(nodes: DataFrame, components: DataFrame, crowded: Data
     grouped = (nodes.join(components, "node", "left")
                .select("node", F.coalesce("component", "node").alias("component"), "unit").checkpoint())
     asked = grouped.join(crowded, "node").withColumn("place", F.monotonically_increasing_id()).checkpoint()
-    parts = -(-asked.count() // CROWDED_ROWS)
+    parts = -(-(asked.agg(F.sum(F.length("unit"))).first()[0] or 0) // CROWDED_BYTES)
     found = grouped.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
 
     def joined(part: int) -> DataFrame:
@@ -275,7 +275,9 @@ def _links_in_groups(members: DataFrame, threshold: float) -> DataFrame:
             ids = np.concatenate([ids[first], ids[~first]])
         return pa.table({"node": ids, "links": links.astype(np.int64)})
 
-    return (cut.groupBy("component", "low", "high").applyInArrow(compare, "node long, links long")
+    # The rows come parted by group alone, which would put all parts of a group into one task.
+    pairs = cut.repartition("component", "low", "high")
+    return (pairs.groupBy("component", "low", "high").applyInArrow(compare, "node long, links long")
             .groupBy("node").agg(F.sum("links").alias("links")))
 
 

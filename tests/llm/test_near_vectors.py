@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 
 from basketry.llm import near_vectors as module
@@ -47,6 +49,17 @@ def test_one_link_joins_two_crowds(spark):
     assert sorted(map(tuple, near_vectors(vectors).collect())) == wanted
 
 
+def test_parts_of_a_group_are_dealt_out_singly(spark, monkeypatch, capsys):
+    """Members come parted by group, as from a join of large tables."""
+    monkeypatch.setattr(module, "BLOCK_ROWS", 10)
+    unit = np.array([1.0, 0.0]).tobytes()
+    members = spark.createDataFrame([(i, 0, 1, unit) for i in range(200)], "node long, component long, copies long, unit binary")
+    counted = module._links_in_groups(members.repartition("component"), 0.95)
+    assert {r.links for r in counted.collect()} == {200}
+    counted.explain()
+    assert re.search(r"hashpartitioning\(component#\d+L, low#\d+, high#\d+", capsys.readouterr().out)
+
+
 def test_rare_links_are_found_in_a_table_of_many_leaves(spark, monkeypatch):
     """Few leaf sets of two vectors part the pairs of a small table as often as those of a very large one."""
     for name, value in {"BLOCK_ROWS": 2, "FORESTS": 2, "AUDITED": 100}.items():
