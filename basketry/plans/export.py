@@ -114,8 +114,13 @@ class ExportNormalizer:
 
     def _numbered(self, name: str, df: DataFrame, order: list, id_col: str) -> DataFrame:
         """Number ``df`` 1..N in ``order``, remembering N as the table's size check."""
-        self._sizes[name] = df.count()
-        return assign_sorted_ids(df, order, id_col)
+        numbered = assign_sorted_ids(df, order, id_col)
+        self._sizes[name] = numbered.count()
+        return numbered
+
+    def _known(self, name: str, rows: DataFrame) -> DataFrame:
+        """All rows of a dimension in which names are looked up, given those of this export."""
+        return rows
 
     def _small(self, name: str, lookup: DataFrame) -> DataFrame:
         """A lookup of a numbered table, broadcast when that table's row count allows."""
@@ -169,7 +174,7 @@ class ExportNormalizer:
 
     @cached_property
     def region_lookup(self) -> DataFrame:
-        return self.regions.groupBy("Region").agg(F.max("RegionID").alias("RegionID"))
+        return self._known("regions", self.regions).groupBy("Region").agg(F.max("RegionID").alias("RegionID"))
 
     @cached_property
     def countries(self) -> DataFrame:
@@ -182,7 +187,7 @@ class ExportNormalizer:
 
     @cached_property
     def country_lookup(self) -> DataFrame:
-        return self.countries.groupBy("Country").agg(F.max("CountryID").alias("CountryID"))
+        return self._known("countries", self.countries).groupBy("Country").agg(F.max("CountryID").alias("CountryID"))
 
     @cached_property
     def _customers_by_line(self) -> DataFrame:
@@ -221,7 +226,7 @@ class ExportNormalizer:
 
     @cached_property
     def category_lookup(self) -> DataFrame:
-        return (self.categories.groupBy("ProductCategory")
+        return (self._known("categories", self.categories).groupBy("ProductCategory")
                 .agg(F.max("ProductCategoryID").alias("ProductCategoryID")))
 
     @cached_property
@@ -238,7 +243,7 @@ class ExportNormalizer:
 
     @cached_property
     def product_lookup(self) -> DataFrame:
-        return self.products.groupBy("ProductName").agg(F.max("ProductID").alias("ProductID"))
+        return self._known("products", self.products).groupBy("ProductName").agg(F.max("ProductID").alias("ProductID"))
 
     # -- facts --------------------------------------------------------------------------------
     @cached_property
@@ -316,8 +321,9 @@ class ExportNormalizer:
                 .orderBy(F.col("Total").desc_nulls_last(), "Region"))
 
     # -- writing ------------------------------------------------------------------------------
-    def write_all(self, out_dir: str) -> DataFrame:
-        """Write the six tables and the quarantine below ``out_dir``, replacing earlier ones.
+    def write_all(self, out_dir: str, part: str = "") -> DataFrame:
+        """Write the six tables and the quarantine below ``out_dir``, replacing earlier ones, or
+        only the folder ``part`` of each table.
 
         Each dimension is written and read back before the steps that look names up in it,
         so every table is computed once from the validated lines, which are released at the
@@ -328,7 +334,7 @@ class ExportNormalizer:
         written = {}
 
         def store(name: str, df: DataFrame) -> DataFrame:
-            path = f"{base}/{name}"
+            path = f"{base}/{name}/{part}".rstrip("/")
             write_table(df, path)
             written[name] = path
             return spark.read.parquet(path)
