@@ -1,21 +1,22 @@
 """Log-probabilities of texts under a class-based n-gram model.
 
-The frequent words are put into classes by the exchange method: Spark adds up how often each word
-stands beside each class, and every word in turn moves to the class that makes the corpus most
-likely.  All other words join the class that best fits the classes before them.  A word's
-probability is that of its class after the latest word of the frequent ones, times the word's
-share of its class.
-
-Counts cover every word of the training texts.  Words are known to each task only where they make
-up a fixed share of the corpus, which bounds their number; the others are joined.
+Every word has a class.  The exchange method moves each word to the class that makes the corpus most
+likely, given how often the word stands directly after and before words of each class.  A word's
+probability is that of its class after the class of the word directly before it, times the word's share
+of its class, mixed with a little of its share of all tokens.  Classes are split in two as long as that raises the score of words left out of the counts.
+
+Counts cover every word of the training texts.  Only words that make up a fixed share of the corpus are
+known to each task, which bounds their number; the counts of the others are joined.  Frequent words move
+between classes on their own, and rarer ones together with those that end alike, so that every word has a
+class, also one that was never seen, and all classes fit into a small array however many words there are.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count, repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +29,30 @@ from basketry.session import checkpoint_root
 # Ends every text and counts as a token.
 END = b""
 
-CLASSES = 16
-PASSES = 5
+# Numbers of classes to choose from, each twice the one before, and exchange passes for each.
+CLASSES = (16, 32, 64)
+PASSES = 3
 
-# Words that make up at least one in so many tokens: those that the exchange puts into classes,
-# and those that tasks hold in memory.
-EXCHANGED_SHARE = 20_000
+# Words that make up at least one in so many tokens: those that move one after the other, those that
+# move on their own, and those that tasks hold in memory.
+SINGLY_SHARE = 20_000
+OWN_SHARE = 200_000
 HELD_SHARE = 2_000_000
 
-# Tokens and distinct words whose counts a task adds up before it passes them on.
-GATHERED_TOKENS = 4_000_000
+# Share of the class model in a word's probability; the rest is the word's share of all tokens.
+CLASS_SHARE = 0.95
+
+# Bytes at the end of rarer words by which they move together, and numbers for such endings.
+ENDING = 4
+SHARED_NUMBERS = 2 ** 15
+
+# Tokens and distinct words that a task gathers before it adds them up.
+GATHERED_TOKENS = 2_000_000
 GATHERED_WORDS = 500_000
 
+# Numbers whose sums travel together.
+PART = 1024
+
 
 def token_list(texts: list[str | None]) -> list[bytes]:
     """Words of all texts in order, with A-Z lower-cased, and ``END`` after each text."""
@@ -50,10 +63,26 @@ def token_list(texts: list[str | None]) -> list[bytes]:
     return tokens
 
 
-def contexts(classes: np.ndarray, end_class: int) -> np.ndarray:
-    """For each token the class of the latest token before it that has one (not -1)."""
-    latest = np.maximum.accumulate(np.where(classes >= 0, np.arange(1, len(classes) + 1), 0))
-    return np.concatenate([[end_class], np.concatenate([[end_class], classes])[latest][:-1]]).astype(np.int64)
+def ending(word: bytes) -> int:
+    """A checksum that words with the same last ``ENDING`` bytes share."""
+    return crc32(word[-ENDING:])
+
+
+class WordNumbers(dict):
+    """A number for every word: those of ``held`` words, and after them one of ``shared`` by its ending for any other."""
+
+    def __init__(self, held: dict[bytes, int], shared: int):
+        super().__init__(held)
+        self.held, self.shared = len(held), shared
+
+    def __missing__(self, word: bytes) -> int:
+        number = self.held + ending(word) % self.shared
+        if len(self) < self.held + GATHERED_WORDS:
+            self[word] = number
+        return number
+
+    def of(self, tokens: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, tokens), dtype=np.int64, count=len(tokens))
 
 
 def count_words(docs: DataFrame, text_col: str) -> DataFrame:
@@ -77,47 +106,85 @@ def count_words(docs: DataFrame, text_col: str) -> DataFrame:
     return (docs.select(text_col).mapInArrow(gather, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _count_pairs(docs: DataFrame, text_col: str, index: dict[bytes, int]) -> DataFrame:
-    """``a``, ``b`` and ``n``: how often each indexed word is followed by the next indexed word."""
-    shared, size = docs.sparkSession.sparkContext.broadcast(index), len(index)
+def _movers_in_order(docs: DataFrame, text_col: str, held: dict[bytes, int], shared: int, movers: np.ndarray) -> DataFrame:
+    """``movers``: the words of all texts in order, each as the number under which it moves between classes."""
+    known = docs.sparkSession.sparkContext.broadcast((held, movers.astype(np.int32)))
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, held = [], 0
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, movers = known.value
+        numbers = WordNumbers(held, shared)
+        for batch in batches:
+            for texts in text_groups(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array([movers[numbers.of(token_list(texts))].tobytes()], pa.binary())], names=["movers"])
 
-        def passed_on() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(pairs or [np.zeros(0, np.int64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys // size), pa.array(keys % size), pa.array(n)], names=["a", "b", "n"])
+    return docs.select(text_col).mapInArrow(number, "movers binary")
+
+
+def count_beside(texts: DataFrame, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each mover is followed and preceded by each class; before a text stands an end.
+
+    Tasks add up whole texts, and the sums of a part of the movers are then added as they arrive.
+    """
+    size, shared = len(classes), texts.sparkSession.sparkContext.broadcast(classes.astype(np.int32))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, sums = shared.value, np.zeros((2, size * n_classes), dtype=np.int32)
+        waiting: list[np.ndarray] = []
+
+        def add_waiting() -> None:
+            own = np.concatenate([np.zeros(1, np.int32), *waiting])
+            first, second = own[:-1], own[1:]
+            sums[0] += np.bincount(first * n_classes + classes[second], minlength=size * n_classes).astype(np.int32)
+            sums[1] += np.bincount(second * n_classes + classes[first], minlength=size * n_classes).astype(np.int32)
+            waiting.clear()
 
         for batch in batches:
-            for texts in text_groups(batch.column(0)):
-                tokens = token_list(texts)
-                ids = np.fromiter(map(shared.value.get, tokens, repeat(-1)), dtype=np.int64, count=len(tokens))
-                ids = np.concatenate([[shared.value[END]], ids[ids >= 0]])
-                pairs.append(ids[:-1] * size + ids[1:])
-                held += len(ids)
-                if held > GATHERED_TOKENS:
-                    yield passed_on()
-                    pairs, held = [], 0
-        yield passed_on()
+            for row in batch.column(0):
+                waiting.append(np.frombuffer(row.as_buffer(), dtype=np.int32))
+                if sum(map(len, waiting)) > GATHERED_TOKENS:
+                    add_waiting()
+        add_waiting()
+        table = sums.reshape(2, size, n_classes)
+        for start in range(0, size, PART):
+            part = table[:, start:start + PART]
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([start]), pa.array([part.tobytes()], pa.binary())], names=["start", "sums"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for start, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                merged[start] = merged.get(start, 0) + np.frombuffer(part.as_buffer(), dtype=np.int32).astype(np.int64)
+        for start, part in merged.items():
+            yield pa.RecordBatch.from_arrays([pa.array([start]), pa.array([part.tobytes()], pa.binary())], names=["start", "sums"])
 
-    return (docs.select(text_col).mapInArrow(gather, "a long, b long, n long")
-            .groupBy("a", "b").agg(F.sum("n").alias("n")))
+    schema, beside = "start long, sums binary", np.zeros((2, size, n_classes))
+    found = texts.mapInArrow(add, schema).repartition("start").mapInArrow(merge, schema).toArrow()
+    for start, part in zip(found.column(0).to_pylist(), found.column(1)):
+        beside[:, start:start + PART] = np.frombuffer(part.as_buffer(), dtype=np.int64).reshape(2, -1, n_classes)
+    return beside[0], beside[1]
 
 
 def _weighted_log(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def exchange(after: np.ndarray, before: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """Classes after each word in turn has moved to where the corpus is most likely.
-
-    ``after`` and ``before`` say how often each word is followed and preceded by each class.
-    """
-    classes = classes.copy()
+def class_pairs(after: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """How often each class (row) is followed by each class (column)."""
     pairs = np.zeros((n_classes, n_classes))
     np.add.at(pairs, classes, after)
-    diagonal = np.arange(n_classes)
-    for word in np.argsort(-after.sum(axis=1), kind="stable"):
+    return pairs
+
+
+def exchange(after: np.ndarray, before: np.ndarray, classes: np.ndarray, n_classes: int, singly: int) -> np.ndarray:
+    """Classes after every word has moved to where the corpus is most likely.
+
+    ``after`` and ``before`` say how often each word is followed and preceded by each class.  The
+    ``singly`` first words move one after the other.  All others are so rare that none of them changes
+    the sums of a class much, so they choose at the same time.
+    """
+    classes, pairs, diagonal = classes.copy(), class_pairs(after, classes, n_classes), np.arange(n_classes)
+    for word in range(singly):
         right, left, own = after[word], before[word], classes[word]
         pairs[own] = np.maximum(0, pairs[own] - right)
         pairs[:, own] = np.maximum(0, pairs[:, own] - left)
@@ -130,124 +197,84 @@ def exchange(after: np.ndarray, before: np.ndarray, classes: np.ndarray, n_class
         classes[word] = best = int(gain.argmax())
         pairs[best] += right
         pairs[:, best] += left
+    right, left, smooth = after[singly:], before[singly:], pairs + 1 / n_classes
+    fit = right @ np.log(smooth / smooth.sum(axis=1, keepdims=True)).T + left @ np.log(smooth / smooth.sum(axis=0))
+    seen = right.sum(axis=1) > 0
+    chosen = fit.argmax(axis=1)
+    # Words that the texts do not have count as the rare words of the commonest class.
+    chosen[~seen] = np.bincount(chosen[seen], minlength=1).argmax()
+    classes[singly:] = chosen
     return classes
 
 
-def _exchanged_classes(pairs: DataFrame, size: int, n_classes: int, passes: int) -> np.ndarray:
-    """Class of each indexed word.  Only sums by word and class reach the driver."""
-    spark, classes = pairs.sparkSession, np.arange(size) % n_classes
-
-    def beside(word: str, other: str) -> np.ndarray:
-        known = spark.createDataFrame(list(enumerate(classes.tolist())), f"{other} long, class long")
-        sums = (pairs.join(F.broadcast(known), other).groupBy(word, "class").agg(F.sum("n").alias("n")).toArrow())
-        table = np.zeros((size, n_classes))
-        table[sums.column(0).to_numpy(), sums.column(1).to_numpy()] = sums.column(2).to_numpy()
-        return table
-
-    for _ in range(passes):
-        moved = exchange(beside("a", "b"), beside("b", "a"), classes, n_classes)
-        if (moved == classes).all():
+def left_out_score(pairs: np.ndarray) -> float:
+    """Log-likelihood of all tokens, each under the counts without it, but for a part that classes don't change."""
+    tokens = pairs.sum(axis=0)
+    share = (tokens + 1) / (pairs.sum() + len(pairs))
+    chance = (np.maximum(pairs - 1, 0) + share) / np.maximum(pairs.sum(axis=1, keepdims=True), 1)
+    return float((pairs * np.log(chance)).sum() - (tokens * np.log(np.maximum(tokens - 1, 1))).sum())
+
+
+def learn_classes(texts: DataFrame, size: int, singly: int, choices: tuple[int, ...], passes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Class of each of ``size`` movers, and the class pairs, with the number of classes that scores best."""
+    best_score, best = -np.inf, None
+    for n_classes in choices:
+        classes = np.arange(size) % n_classes if best is None else best[0] * 2 + np.arange(size) % 2
+        for _ in range(passes):
+            moved = exchange(*count_beside(texts, classes, n_classes), classes, n_classes, singly)
+            if (moved == classes).all():
+                break
+            classes = moved
+        pairs = class_pairs(count_beside(texts, classes, n_classes)[0], classes, n_classes)
+        score = left_out_score(pairs)
+        if score <= best_score:
             break
-        classes = moved
-    return classes
+        best_score, best = score, (classes, pairs)
+    return best
 
 
 def _smoothed(pairs: np.ndarray) -> np.ndarray:
     """Probability of each class (column) after each class (row), mixed with one count of its overall share."""
-    share = (pairs.sum(axis=0) + 1) / (pairs.sum() + len(pairs))
+    share = pairs.sum(axis=0) / max(pairs.sum(), 1)
     return (pairs + share) / (pairs.sum(axis=1, keepdims=True) + 1)
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` has ``word``, ``n`` and ``class`` of every training word.  ``exchanged`` are
-    the classes of the words that serve as context, and ``transitions`` the probability of each
-    class after each."""
+    """``vocabulary`` has ``word`` and ``n`` of every training word.  ``held`` numbers the frequent words,
+    ``held_counts`` are their counts, and ``classes`` has the class of every number of ``WordNumbers``.
+    ``transitions`` is the probability of each class after each."""
 
     vocabulary: DataFrame
-    exchanged: dict[bytes, int]
+    held: dict[bytes, int]
+    held_counts: np.ndarray
+    shared: int
+    classes: np.ndarray
     transitions: np.ndarray
     class_tokens: np.ndarray
     tokens: int
     words: int
 
 
-def fit_class_model(docs: DataFrame, text_col: str = "text", n_classes: int = CLASSES, passes: int = PASSES) -> ClassModel:
-    """Learn classes and their probabilities from all texts of ``docs``; null texts count as empty."""
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    counts = count_words(docs, text_col).checkpoint()
-    total, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    frequent = counts.where(F.col("n") * EXCHANGED_SHARE >= total).where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word")
-    index = {END: 0} | {bytes(r.word): i for i, r in enumerate(frequent.select("word").collect(), 1)}
-    pairs = _count_pairs(docs, text_col, index).checkpoint()
-    classes = _exchanged_classes(pairs, len(index), n_classes, passes)
-    exchanged = dict(zip(index, classes.tolist()))
-
-    beside = pairs.join(F.broadcast(spark.createDataFrame(list(enumerate(classes.tolist())), "a long, ca long")), "a")
-    beside = beside.join(F.broadcast(spark.createDataFrame(list(enumerate(classes.tolist())), "b long, cb long")), "b")
-    first = np.zeros((n_classes, n_classes))
-    for r in beside.groupBy("ca", "cb").agg(F.sum("n").alias("n")).collect():
-        first[r.ca, r.cb] = r.n
-
-    vocabulary = _classed_vocabulary(docs, text_col, exchanged, np.log(_smoothed(first))).checkpoint()
-    after = np.zeros((n_classes, n_classes))
-    for r in vocabulary.groupBy("class").agg(*[F.sum(f"after{i}") for i in range(n_classes)]).collect():
-        after[:, r[0]] = r[1:]
-    return ClassModel(vocabulary.select("word", "n", "class"), exchanged, _smoothed(after), after.sum(axis=0), int(total), words)
-
-
-def _classed_vocabulary(docs: DataFrame, text_col: str, exchanged: dict[bytes, int], log_after: np.ndarray) -> DataFrame:
-    """``word``, ``n``, ``class`` and, in ``after0`` and so on, how often the word follows each class."""
-    shared, n_classes = docs.sparkSession.sparkContext.broadcast(exchanged), len(log_after)
-    columns = [f"after{i}" for i in range(n_classes)]
+def fit_class_model(docs: DataFrame, text_col: str = "text", choices: tuple[int, ...] = CLASSES, passes: int = PASSES) -> ClassModel:
+    """Learn classes and their probabilities from all texts of ``docs``; null texts count as empty.
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = np.fromiter(shared.value.values(), dtype=np.int64)
-        ids: defaultdict[bytes, int] = defaultdict()
-        keys, held = [], 0
-
-        def start() -> None:
-            nonlocal held
-            ids.clear()
-            ids.default_factory = count().__next__
-            for word in shared.value:
-                ids[word]
-            keys.clear()
-            held = 0
-
-        def passed_on() -> pa.RecordBatch:
-            sums = np.bincount(np.concatenate(keys or [np.zeros(0, np.int64)]), minlength=len(ids) * n_classes).reshape(-1, n_classes)
-            return pa.RecordBatch.from_arrays([pa.array(ids.keys(), pa.binary()), *(pa.array(c) for c in sums.T.copy())],
-                                              names=["word", *columns])
-
-        start()
-        for batch in batches:
-            for texts in text_groups(batch.column(0)):
-                tokens = token_list(texts)
-                own = np.fromiter(map(ids.__getitem__, tokens), dtype=np.int64, count=len(tokens))
-                known = np.where(own < len(classes), classes[np.minimum(own, len(classes) - 1)], -1)
-                keys.append(own * n_classes + contexts(known, shared.value[END]))
-                held += len(tokens)
-                if held > GATHERED_TOKENS or len(ids) > GATHERED_WORDS:
-                    yield passed_on()
-                    start()
-        if held:
-            yield passed_on()
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            after = np.stack([c.to_numpy() for c in batch.columns[1:]], axis=1)
-            best = (after @ log_after).argmax(axis=1)
-            words = batch.column(0).to_pylist()
-            chosen = [shared.value.get(w, b) for w, b in zip(words, best.tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(after.sum(axis=1)), pa.array(chosen, pa.int64()), *batch.columns[1:]],
-                                             names=["word", "n", "class", *columns])
+    ``choices`` are the numbers of classes to choose from, each twice the one before."""
+    checkpoint_root(docs.sparkSession)
+    vocabulary = count_words(docs, text_col).checkpoint()
+    total, words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    is_end = F.col("word") == F.lit(END)
+    frequent = vocabulary.where((F.col("n") * HELD_SHARE >= total) | is_end).orderBy(F.desc(is_end), F.desc("n"), "word").toArrow()
+    held = {END: 0} | {word: i for i, word in enumerate(frequent.column("word").to_pylist())}
+    counts = frequent.column("n").to_numpy() if len(frequent) else np.zeros(1, np.int64)
 
-    sums = ", ".join(f"{c} long" for c in columns)
-    gathered = (docs.select(text_col).mapInArrow(gather, f"word binary, {sums}")
-                .groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]))
-    return gathered.mapInArrow(assign, f"word binary, n long, class long, {sums}").where("n > 0")
+    shared = min(SHARED_NUMBERS, words + 1)
+    singly, own = (max(1, int((counts[1:] * share >= total).sum()) + 1) for share in (SINGLY_SHARE, OWN_SHARE))
+    rarer = [own + ending(word) % shared for word in list(held)[own:]]
+    movers = np.concatenate([np.arange(own), np.array(rarer, dtype=np.int64), own + np.arange(shared)])
+    texts = _movers_in_order(docs, text_col, held, shared, movers).checkpoint()
+    classes, pairs = learn_classes(texts, own + shared, singly, choices, passes)
+    return ClassModel(vocabulary, held, counts, shared, classes[movers], _smoothed(pairs), pairs.sum(axis=0), int(total), words)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -258,33 +285,31 @@ def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text
     the training tokens and words together.  Null texts count as empty, which leaves the end
     token.  Repeated or null identifiers each give a row.
     """
-    spark, size = docs.sparkSession, float(model.tokens + model.words + 1)
-    is_held = (F.col("n") * max(HELD_SHARE, EXCHANGED_SHARE) >= model.tokens) | (F.col("word") == F.lit(END))
-    held = model.vocabulary.where(is_held).toArrow()
-    index = {w: i for i, w in enumerate(held.column("word").to_pylist())}
-    n, classes = held.column("n").to_numpy().astype(np.float64), held.column("class").to_numpy()
-    log_share = np.log10(np.maximum(model.class_tokens, 1)) - np.log10((size - 1) / size)
-    log_after = np.log10(model.transitions)
-    shared = spark.sparkContext.broadcast((index, np.log10((n + 1) / size), np.log10(np.maximum(n, 1)) - log_share[classes], classes,
-                                           np.array([model.exchanged.get(w, -1) for w in index], dtype=np.int64)))
-    end_class = model.exchanged[END]
-    id_type = docs.schema[id_col].dataType.simpleString()
-    names = ["row", "id", "word", "context", "n_tokens", "n_known", "base_score", "score"]
+    size = float(model.tokens + model.words + 1)
+    # Log-probability of each occurrence that a word has in the training texts, by the class before it and its own.
+    in_class = CLASS_SHARE * model.transitions / np.maximum(model.class_tokens, 1) + (1 - CLASS_SHARE) / max(model.tokens, 1)
+    log_class = np.log10(in_class * max(size - 1, 1) / size)
+    shared = docs.sparkSession.sparkContext.broadcast((model.held, model.held_counts.astype(np.float64), model.classes, log_class))
+    n_shared, id_type = model.shared, docs.schema[id_col].dataType.simpleString()
+    names = ["row", "id", "word", "chance", "n_tokens", "n_known", "base_score", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, base, own_share, own_class, context_class = shared.value
+        held, counts, classes, log_class = shared.value
+        numbers = WordNumbers(held, n_shared)
+        base, own = np.log10((counts + 1) / size), np.log10(np.maximum(counts, 1))
         for batch in batches:
             done = 0
             for texts in text_groups(batch.column(2)):
                 tokens = token_list(texts)
-                ids = np.fromiter(map(index.get, tokens, repeat(-1)), dtype=np.int64, count=len(tokens))
-                known = ids >= 0
-                ends = np.flatnonzero(np.fromiter((not t for t in tokens), dtype=bool, count=len(tokens)))
+                ids = numbers.of(tokens)
+                ends = np.flatnonzero(ids == 0)
                 starts, lengths = np.concatenate([[0], ends[:-1] + 1]), np.diff(ends, prepend=-1)
-                before = contexts(np.where(known, context_class[ids] if len(index) else -1, -1), end_class)
+                chances = log_class[classes[np.concatenate([[0], ids[:-1]])], classes[ids]]
+                known = ids < len(counts)
+                known[known] = counts[ids[known]] > 0
                 values = np.zeros((2, len(tokens)))
                 values[0, known] = base[ids[known]]
-                values[1, known] = own_share[ids[known]] + log_after[before[known], own_class[ids[known]]]
+                values[1, known] = own[ids[known]] + chances[known]
                 sums = np.add.reduceat(values, starts, axis=1)
                 others = np.flatnonzero(~known)
                 at = np.repeat(np.arange(len(texts)), lengths)[others]
@@ -295,22 +320,18 @@ def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text
                 nothing = np.zeros(len(others))
                 yield pa.RecordBatch.from_arrays([
                     row_ids, batch.column(1).take(rows), pa.array([*own_keys, *(tokens[i] for i in others.tolist())], pa.binary()),
-                    pa.array(np.concatenate([np.full(len(texts), -1), before[others]])),
+                    pa.array(np.concatenate([np.full(len(texts), np.nan), chances[others]]), from_pandas=True),
                     pa.array(np.concatenate([lengths, nothing]).astype(np.int64)),
                     pa.array(np.concatenate([np.add.reduceat(known, starts, dtype=np.int64), nothing]).astype(np.int64)),
                     pa.array(np.concatenate([sums[0], nothing])), pa.array(np.concatenate([sums[1], nothing]))], names=names)
                 done += len(texts)
 
     parts = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col))
-             .mapInArrow(score, f"row long, id {id_type}, word binary, context long, n_tokens long, n_known long, "
+             .mapInArrow(score, f"row long, id {id_type}, word binary, chance double, n_tokens long, n_known long, "
                                 "base_score double, score double"))
-    chances = spark.createDataFrame(
-        [(i, k, float(log_after[i, k] - log_share[k])) for i in range(len(log_after)) for k in range(len(log_after))],
-        "context long, class long, chance double")
-    rare = model.vocabulary.where(~is_held)
-    joined = parts.join(rare, "word", "left").join(F.broadcast(chances), ["context", "class"], "left")
-    is_word, unknown = F.col("context") >= 0, F.lit(float(-np.log10(size)))
-    found = joined.select(
+    rare = model.vocabulary.where((F.col("n") * HELD_SHARE < model.tokens) & (F.col("word") != F.lit(END)))
+    is_word, unknown = F.col("chance").isNotNull(), F.lit(float(-np.log10(size)))
+    found = parts.join(rare, "word", "left").select(
         "row", "id", "n_tokens", (F.col("n_known") + F.when(F.col("n").isNotNull(), 1).otherwise(0)).alias("n_known"),
         F.when(is_word, F.log10(F.coalesce("n", F.lit(0)) + 1) + unknown).otherwise(F.col("base_score")).alias("base_score"),
         F.when(is_word, F.coalesce(F.log10("n") + F.col("chance"), unknown)).otherwise(F.col("score")).alias("score"))
