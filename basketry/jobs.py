@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans import adhoc, approx, baskets, customer_sync, customers, dashboard, models, publish, quality, reports, trends
+from basketry.plans import adhoc, approx, baskets, customer_sync, customers, dashboard, demand, models, publish, quality, reports, trends
 from basketry.plans.export import ExportNormalizer, load_raw_lines
 from basketry.session import data_set_key, work_path
 from basketry.sources.tables import load_tables, read_table
@@ -363,6 +363,11 @@ def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.recommend_products(load_tables(spark, folder))
 
 
+def forecast_product_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`basketry.plans.demand.forecast_product_demand`."""
+    return demand.forecast_product_demand(load_tables(spark, folder))
+
+
 def sales_flat_table(spark: SparkSession, folder: str) -> DataFrame:
     """See :func:`basketry.plans.publish.sales_flat_table`."""
     return publish.sales_flat_table(load_tables(spark, folder))

@@ -53,25 +53,25 @@ def with_split_lists(export: DataFrame) -> DataFrame:
     return export.select("*", *arrays).withColumn("n", F.size(_arr("product_names")))
 
 
-def _trimmed(var: str) -> str:
+def trimmed(var: str) -> str:
     return f"regexp_replace({var}, '^\\\\s+|\\\\s+$', '')"
 
 
 def _any_item(field: str, bad) -> str:
     """SQL: some item among the first n of a list fails ``bad``, a function from the SQL of
     the trimmed item to a condition."""
-    return f"exists(slice({_ARRAYS[field]}, 1, n), x -> ({bad(_trimmed('x'))}))"
+    return f"exists(slice({_ARRAYS[field]}, 1, n), x -> ({bad(trimmed('x'))}))"
 
 
 def _bad_date(v: str) -> str:
     return f"NOT {v} RLIKE '{DATE_PATTERN}' OR try_to_date({v}, 'yyyyMMdd') IS NULL"
 
 
-def _bad_quantity(v: str) -> str:
+def bad_quantity(v: str) -> str:
     return f"NOT {v} RLIKE '{QUANTITY_PATTERN}' OR try_cast({v} AS INT) IS NULL"
 
 
-def _bad_price(v: str) -> str:
+def bad_price(v: str) -> str:
     return f"NOT {v} RLIKE '{PRICE_PATTERN}' OR try_cast({v} AS DECIMAL(18,2)) IS NULL"
 
 
@@ -83,8 +83,8 @@ CASE
        OR size(_order_dates) < n OR size(_category_descriptions) < size(_product_categories)
     THEN 'short_list'
   WHEN {_any_item("order_dates", _bad_date)} THEN 'bad_date'
-  WHEN {_any_item("quantities", _bad_quantity)} THEN 'bad_quantity'
-  WHEN {_any_item("unit_prices", _bad_price)} THEN 'bad_price'
+  WHEN {_any_item("quantities", bad_quantity)} THEN 'bad_quantity'
+  WHEN {_any_item("unit_prices", bad_price)} THEN 'bad_price'
 END"""
 
 
