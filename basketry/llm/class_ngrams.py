@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -155,13 +155,14 @@ def count_beside(texts: DataFrame, classes: np.ndarray, n_classes: int) -> tuple
         for batch in batches:
             for start, part in zip(batch.column(0).to_pylist(), batch.column(1)):
                 merged[start] = merged.get(start, 0) + np.frombuffer(part.as_buffer(), dtype=np.int32).astype(np.int64)
+        # Most sums are zero, and all of them go to the driver.
         for start, part in merged.items():
-            yield pa.RecordBatch.from_arrays([pa.array([start]), pa.array([part.tobytes()], pa.binary())], names=["start", "sums"])
+            yield pa.RecordBatch.from_arrays([pa.array([start]), pa.array([compress(part.tobytes(), 1)], pa.binary())], names=["start", "sums"])
 
     schema, beside = "start long, sums binary", np.zeros((2, size, n_classes))
     found = texts.mapInArrow(add, schema).repartition("start").mapInArrow(merge, schema).toArrow()
     for start, part in zip(found.column(0).to_pylist(), found.column(1)):
-        beside[:, start:start + PART] = np.frombuffer(part.as_buffer(), dtype=np.int64).reshape(2, -1, n_classes)
+        beside[:, start:start + PART] = np.frombuffer(decompress(part.as_py()), dtype=np.int64).reshape(2, -1, n_classes)
     return beside[0], beside[1]
 
 
