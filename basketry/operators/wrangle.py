@@ -22,12 +22,13 @@ def unnest_linked_lists(df: DataFrame, driving: str, siblings: Sequence[str],
     Items beyond the driving list's length are dropped.  The packed strings are split once
     and dropped before the explode, so only the items travel.
     """
-    lists = {c: (split_list(c) if split else F.col(c)) for c in [driving, *siblings]}
-    items = F.transform(lists[driving], lambda x, i: F.struct(
-        x.alias(driving), *[F.get(lists[s], i).alias(s) for s in siblings]))
-    exploded = df.select(*keep, F.posexplode(items).alias("_pos", "_item"))
+    columns = [driving, *siblings]
+    lists = df.select(*keep, *[(split_list(c) if split else F.coalesce(c, F.array())).alias(c) for c in columns])
+    # Whole lists are zipped: looked up item by item, the siblings would be split again for every item.
+    items = F.slice(F.arrays_zip(*columns), F.lit(1), F.size(driving))
+    exploded = lists.select(*keep, F.posexplode(items).alias("_pos", "_item"))
     return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias(position_col),
-                           *[F.col(f"_item.{c}").alias(c) for c in [driving, *siblings]])
+                           *[F.col(f"_item.{c}").alias(c) for c in columns])
 
 
 def split_customer_name(name: Column) -> tuple[Column, Column]:

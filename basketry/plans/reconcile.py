@@ -11,13 +11,14 @@ from basketry.functions.text import full_name
 from basketry.operators.joins import bounded_broadcast
 from basketry.operators.wrangle import unnest_linked_lists
 from basketry.plans.export import ExportNormalizer, bad_price, bad_quantity, trimmed
+from basketry.sources.export import FIELD_COUNT, RAW_FIELDS
 
 MEASURES = ("FileSales", "Rejected", "Lost", "Repriced", "Moved", "Reported")
 
 
 def _typed(field: str, bad: Callable[[str], str], kind: str) -> Column:
-    """An item's text as a number; null where the rules of the export reject it."""
-    return F.expr(f"CASE WHEN NOT ({bad(trimmed(field))}) THEN try_cast({trimmed(field)} AS {kind}) END")
+    """An item's trimmed text as a number; null where the rules of the export reject it."""
+    return F.expr(f"CASE WHEN NOT ({bad(field)}) THEN try_cast({field} AS {kind}) END")
 
 
 def reconcile_sales(export: DataFrame, out_dir: str) -> DataFrame:
@@ -29,16 +30,17 @@ def reconcile_sales(export: DataFrame, out_dir: str) -> DataFrame:
     region get from lines of other regions, less what its own lines give away.  Together they make up
     ``Reported``, the region's sales in the loaded tables.  Lines with a wrong number of fields count nowhere.
 
-    Items are added up per line where they are read; only one row per line is joined to customers.
+    Items are added up per line where they are read; only one row per line is joined to customers.  Why a
+    line was rejected is looked up in the stored quarantine.
     """
     spark, base = export.sparkSession, out_dir.rstrip("/")
-    normalizer = ExportNormalizer(export)
-    normalizer.write_all(base)
-    stored = {name: spark.read.parquet(f"{base}/{name}") for name in ("Region", "Country", "Customer", "Product")}
+    ExportNormalizer(export).write_all(base)
+    stored = {name: spark.read.parquet(f"{base}/{name}") for name in ("Region", "Country", "Customer", "Product", "Quarantine")}
 
-    lines = normalizer.checked.where("reason IS NULL OR reason <> 'field_count'")
+    lines = export.where(F.col(FIELD_COUNT) == len(RAW_FIELDS)) if FIELD_COUNT in export.columns else export
     price, quantity = _typed("unit_prices", bad_price, "DECIMAL(18,2)"), _typed("quantities", bad_quantity, "INT")
-    items = unnest_linked_lists(lines, "product_names", ["unit_prices", "quantities"], keep=["line_id"])
+    items = unnest_linked_lists(lines, "product_names", ["unit_prices", "quantities"], keep=["line_id"]).withColumns(
+        {field: F.expr(trimmed(field)) for field in ("unit_prices", "quantities")})
     prices = bounded_broadcast(stored["Product"].select(F.col("ProductName").alias("product_names"), "ProductUnitPrice"))
     sums = (items.select("line_id", "product_names", quantity.alias("quantity"), (price * quantity).alias("in_file"))
             .join(prices, "product_names", "left").groupBy("line_id")
@@ -48,7 +50,8 @@ def reconcile_sales(export: DataFrame, out_dir: str) -> DataFrame:
     credited = (stored["Customer"].groupBy(full_name("FirstName", "LastName").alias("FullName"))
                 .agg(F.max_by("CountryID", "CustomerID").alias("CountryID")).join(places, "CountryID"))
     known = (F.col("name") == F.col("FullName")) & F.col("reason").isNull()
-    named = lines.select("line_id", "name", "reason", F.coalesce("region", F.lit("")).alias("own")).join(credited, known, "left")
+    named = (lines.select("line_id", "name", F.coalesce("region", F.lit("")).alias("own"))
+             .join(stored["Quarantine"].select("line_id", "reason").distinct(), "line_id", "left").join(credited, known, "left"))
 
     in_file, in_table = (F.coalesce(c, F.lit(0)).cast("decimal(38,2)") for c in ("in_file", "in_table"))
     loaded, rejected = F.col("credited").isNotNull(), F.col("reason").isNotNull()

@@ -2,6 +2,7 @@
 were worked out by hand from the loading rules."""
 
 import datetime as dt
+import time
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry import jobs
-from basketry.operators.wrangle import dedupe_first_seen
+from basketry.operators.wrangle import dedupe_first_seen, unnest_linked_lists
 from basketry.plans.export import ExportNormalizer, load_raw_lines
 from basketry.sources.tables import SCHEMAS
 
@@ -181,3 +182,17 @@ def test_first_seen_values_do_not_sort_the_rows(spark):
     plan = first._jdf.queryExecution().sparkPlan().toString()
     below = plan[plan.index("HashAggregate(keys=[k#"):]
     assert "_place" in below and "Sort" not in below
+
+
+def test_long_lists_are_unnested_in_one_pass(spark):
+    """A made-up line of 60,000 items; split again for every item, it took minutes instead of seconds."""
+    n = 60_000
+    names, prices = ";".join(f"p{i}" for i in range(n)), ";".join(f"{i}.50" for i in range(n - 1))
+    lines = spark.createDataFrame([(1, names, prices, "1;2;3"), (2, None, "1", "1"), (3, "a;", None, "7;8;9")],
+                                  "line_id int, names string, prices string, counts string")
+    start = time.monotonic()
+    items = unnest_linked_lists(lines, "names", ["prices", "counts"], ["line_id"]).collect()
+    assert time.monotonic() - start < 20
+    long = [tuple(r)[1:] for r in items if r.line_id == 1]
+    assert long == [(i + 1, f"p{i}", f"{i}.50" if i < n - 1 else None, str(i + 1) if i < 3 else None) for i in range(n)]
+    assert [tuple(r) for r in items if r.line_id != 1] == [(3, 1, "a", None, "7"), (3, 2, "", None, "8")]
