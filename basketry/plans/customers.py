@@ -9,7 +9,7 @@ from basketry.operators.ordering import sorted_small
 
 from basketry.functions.money import cents_to_decimal, money
 from basketry.operators.ordering import global_positions, global_running_sum, rank_within
-from basketry.plans.lines import priced_lines, sales_lines, summed
+from basketry.plans.lines import priced_lines, product_sums, sales_lines, summed
 from basketry.sources.tables import SalesTables
 
 
@@ -27,7 +27,7 @@ def customer_rank_in_country(t: SalesTables) -> DataFrame:
 
 def product_rank_in_region(t: SalesTables, n: int = 10) -> DataFrame:
     """The top ``n`` products of each region by sales, ties kept."""
-    rows = sales_lines(t, {"product_name": F.col("product_name")})
+    rows = product_sums(t)
     sales = (summed(rows, [F.col("region_name").alias("Region"), F.col("product_name").alias("ProductName")])
              .select("Region", "ProductName", money("_sales", 2).alias("Sales")))
     w = Window.partitionBy("Region").orderBy(F.col("Sales").desc_nulls_last())

@@ -16,7 +16,7 @@ from basketry.operators.ordering import sorted_small
 from basketry.functions.calendar import quarter_label, year_of
 from basketry.functions.money import money
 from basketry.operators.ordering import rank_desc
-from basketry.plans.lines import lines_with_places, priced_lines, summed
+from basketry.plans.lines import lines_with_places, priced_lines, product_sums, summed
 from basketry.sources.tables import SalesTables
 
 
@@ -29,6 +29,11 @@ def dashboard_lines(t: SalesTables, keys: dict[str, Column] | None = None,
                              place_columns)
 
 
+def dashboard_products(t: SalesTables, place_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Sums of the dashboard lines by product and place, from stored sums if there are any."""
+    return product_sums(t, True, place_columns) if t.dashboard_rows is None else t.dashboard_rows
+
+
 def _default_country(t: SalesTables) -> Column:
     """Name of the country with country_id 1, as a scalar subquery."""
     return t.country_dim.filter(F.col("country_id") == 1).agg(F.max("country_name")).scalar()
@@ -84,7 +89,7 @@ def city_sales_in_country(t: SalesTables, country: str | None = None) -> DataFra
 
 def category_sales(t: SalesTables) -> DataFrame:
     """Sales per product category."""
-    rows = dashboard_lines(t, {"category_name": F.col("category_name")})
+    rows = dashboard_products(t)
     return (summed(rows, [F.col("category_name").alias("ProductCategory")])
             .select("ProductCategory", money("_sales", 2).alias("Sales"))
             .transform(sorted_small, F.col("Sales").desc_nulls_last(), "ProductCategory"))
@@ -93,8 +98,7 @@ def category_sales(t: SalesTables) -> DataFrame:
 def top_products_per_category(t: SalesTables, n: int = 5, country: str | None = None) -> DataFrame:
     """Best-selling products of each category, optionally within one country; ties at rank n
     are kept."""
-    rows = dashboard_lines(t, {"category_name": F.col("category_name"),
-                               "product_name": F.col("product_name")})
+    rows = dashboard_products(t)
     if country is not None:
         rows = rows.filter(F.col("country_name") == F.lit(country))
     sales = (summed(rows, [F.col("category_name").alias("ProductCategory"),
@@ -106,7 +110,7 @@ def top_products_per_category(t: SalesTables, n: int = 5, country: str | None =
 
 def category_rank_in_country(t: SalesTables, country: str | None = None) -> DataFrame:
     """Product categories of each country (or one country) ranked by sales."""
-    rows = dashboard_lines(t, {"category_name": F.col("category_name")})
+    rows = dashboard_products(t)
     if country is not None:
         rows = rows.filter(F.col("country_name") == F.lit(country))
     sales = (summed(rows, [F.col("country_name").alias("Country"),
