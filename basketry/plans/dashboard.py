@@ -44,8 +44,7 @@ def headline_leaders(t: SalesTables) -> DataFrame:
 
     The lines are summed to (country, city, category, product) first; one grouping-sets pass
     over those sums gives all four breakdowns.  A city is a (country, city) pair."""
-    rows = dashboard_lines(t, {"product_name": F.col("product_name"),
-                               "category_name": F.col("category_name")}, ("city",))
+    rows = dashboard_products(t, ("city",))
     finest = summed(rows, ["country_name", "city", "category_name", "product_name"])
     sets = finest.groupingSets(
         [["country_name", "city"], ["country_name"], ["category_name"], ["product_name"]],
