@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.calendar import quarter_label, year_of
+from basketry.functions.calendar import quarter_index
 from basketry.functions.money import line_cents
-from basketry.operators.joins import CUSTOMER_BROADCAST_ROWS, broadcast_checked
-from basketry.plans.lines import categories, products, with_geography
+from basketry.plans.lines import categories, place_sums, products, with_geography
 from basketry.sources.tables import SalesTables
 
 CUBE_KEYS = ("region_name", "country_name", "city", "category_name", "product_name", "Year", "Quarter")
@@ -26,21 +25,16 @@ def sales_cube(t: SalesTables, lines: DataFrame) -> DataFrame:
     """Sums (``CUBE_SUMS``, sales in cents) of order lines for each combination of ``CUBE_KEYS``.
 
     ``lines`` are like the order lines, with a ``change`` of 1, or -1 for a line that is taken back.  Lines
-    are summed by ID, first for each customer and then for each city, and names are attached to what is left.
+    are counted by product, city and quarter; prices and names are attached to what is left.
     """
-    price = products(t).select("product_id", "price_cents")
-    counted = lines.join(price, "product_id").groupBy(
-        "customer_id", "product_id", year_of("order_date").alias("Year"), quarter_label("order_date").alias("Quarter")).agg(
-        F.sum("change").cast("long").alias("lines"), F.sum(F.col("change") * F.col("quantity")).cast("long").alias("units"),
-        F.coalesce(F.sum(F.col("change") * line_cents()), F.lit(0)).cast("long").alias("sales"),
-        F.sum(F.when(F.col("price_cents").isNotNull(), F.col("change")).otherwise(0)).cast("long").alias("priced"))
-    customers = broadcast_checked(t.customer_dim.select("customer_id", "city", "country_id"), t.row_count("customer_dim"),
-                                  CUSTOMER_BROADCAST_ROWS)
-    by_city = (counted.join(customers, "customer_id").groupBy("country_id", "city", "product_id", "Year", "Quarter")
-               .agg(*[F.sum(name).alias(name) for name in CUBE_SUMS]))
-    named = (with_geography(by_city, t, "region").join(products(t).select("product_id", "product_name", "category_id"), "product_id")
-             .join(categories(t), "category_id"))
-    return named.groupBy(*CUBE_KEYS).agg(*[F.sum(name).alias(name) for name in CUBE_SUMS])
+    counted = place_sums(t, lines, {"product_id": F.col("product_id"), "_quarter": quarter_index("order_date")}, {
+        "lines": F.sum("change").cast("long"), "units": F.sum(F.col("change") * F.col("quantity")).cast("long")}, ("city",))
+    named = with_geography(counted, t, "region").join(products(t), "product_id").join(categories(t), "category_id")
+    return (named.withColumns({
+        "Year": F.floor(F.col("_quarter") / 4), "Quarter": F.concat(F.lit("Q"), (F.col("_quarter") % 4 + 1).cast("string")),
+        "sales": F.coalesce(line_cents("price_cents", "units"), F.lit(0)),
+        "priced": F.when(F.col("price_cents").isNotNull(), F.col("lines")).otherwise(0)})
+        .groupBy(*CUBE_KEYS).agg(*[F.sum(name).alias(name) for name in CUBE_SUMS]))
 
 
 def dashboard_rows(cube: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry import load_tables
-from basketry.plans import customers, dashboard, lines
+from basketry.plans import cube, customers, dashboard, lines
 from compare import rows_of, same_rows
 
 BY_PLACE = {
@@ -15,6 +16,7 @@ BY_PLACE = {
     "product_rank_in_region": customers.product_rank_in_region,
     "top_sellers_by_quantity": dashboard.top_sellers_by_quantity,
     "headline_leaders": dashboard.headline_leaders,
+    "sales_cube": lambda t: cube.sales_cube(t, t.order_line.withColumn("change", F.lit(1))),
 }
 
 
