@@ -19,9 +19,12 @@ from basketry.sources.tables import SalesTables
 
 
 def duplicate_order_lines(t: SalesTables) -> DataFrame:
-    """(customer, product, date, quantity) combinations held by several order lines."""
+    """(customer, product, date, quantity) combinations held by several order lines.
+
+    Few lines are repeated, so lines are dealt out by combination before they are counted: counts made
+    where the lines are read would hold nearly all of them in memory."""
     keys = ["customer_id", "product_id", "order_date", "quantity"]
-    return (t.order_line.groupBy(*keys)
+    return (t.order_line.repartition(*keys).groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("copies"), F.min("order_id").alias("first_order_id"))
             .filter(F.col("copies") > 1))
 

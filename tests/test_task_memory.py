@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry import load_tables
-from basketry.plans import cube, customers, dashboard, lines
+from basketry.plans import cube, customers, dashboard, lines, quality
 from compare import rows_of, same_rows
 
 BY_PLACE = {
@@ -33,3 +33,9 @@ def test_lines_are_summed_by_place_and_not_by_customer(spark, small_dir, monkeyp
     many = BY_PLACE[name](load_tables(spark, small_dir))
     assert re.search(by_customer, physical_plan(many))
     assert same_rows(rows_of(many.collect()), rows_of(few.collect())) is None
+
+
+def test_repeated_lines_are_counted_after_they_are_dealt_out(spark, small_dir):
+    found = quality.duplicate_order_lines(load_tables(spark, small_dir))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
