@@ -35,6 +35,16 @@ def test_lines_are_summed_by_place_and_not_by_customer(spark, small_dir, monkeyp
     assert same_rows(rows_of(many.collect()), rows_of(few.collect())) is None
 
 
+@pytest.mark.parametrize("limit", [0, lines.CUSTOMER_BROADCAST_ROWS])
+def test_lines_taken_back_leave_the_cube(spark, small_dir, monkeypatch, limit):
+    monkeypatch.setattr(lines, "CUSTOMER_BROADCAST_ROWS", limit)
+    t = load_tables(spark, small_dir)
+    added = t.order_line.withColumn("change", F.lit(1))
+    taken_back = t.order_line.where("order_id % 3 = 0").withColumn("change", F.lit(-1))
+    kept = cube.merge_cubes(cube.sales_cube(t, added).unionByName(cube.sales_cube(t, taken_back)))
+    assert same_rows(rows_of(kept.collect()), rows_of(cube.sales_cube(t, added.where("order_id % 3 <> 0")).collect())) is None
+
+
 def test_repeated_lines_are_counted_after_they_are_dealt_out(spark, small_dir):
     found = quality.duplicate_order_lines(load_tables(spark, small_dir))
     plan = found._jdf.queryExecution().executedPlan().toString()
