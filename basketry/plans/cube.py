@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.calendar import quarter_index
 from basketry.functions.money import line_cents
-from basketry.plans.lines import categories, place_sums, products, with_geography
+from basketry.plans.lines import categories, place_sums, products, task_parts, with_geography
 from basketry.sources.tables import SalesTables
 
 CUBE_KEYS = ("region_name", "country_name", "city", "category_name", "product_name", "Year", "Quarter")
@@ -18,7 +18,8 @@ CUBE_SUMS = ("lines", "units", "sales", "priced")
 
 def merge_cubes(parts: DataFrame) -> DataFrame:
     """Add up rows with equal keys; rows whose lines were all taken back are left out."""
-    return parts.groupBy(*CUBE_KEYS).agg(*[F.sum(name).alias(name) for name in CUBE_SUMS]).where("lines > 0")
+    dealt = parts.repartition(task_parts(parts), *CUBE_KEYS)
+    return dealt.groupBy(*CUBE_KEYS).agg(*[F.sum(name).alias(name) for name in CUBE_SUMS]).where("lines > 0")
 
 
 def sales_cube(t: SalesTables, lines: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def sales_cube(t: SalesTables, lines: DataFrame) -> DataFrame:
     are counted by product, city and quarter; prices and names are attached to what is left.
     """
     counted = place_sums(t, lines, {"product_id": F.col("product_id"), "_quarter": quarter_index("order_date")}, {
-        "lines": F.sum("change").cast("long"), "units": F.sum(F.col("change") * F.col("quantity")).cast("long")}, ("city",))
+        "lines": F.sum("change").cast("long"), "units": F.sum(F.col("change") * F.col("quantity")).cast("long")}, ("city",), many=True)
     named = with_geography(counted, t, "region").join(products(t), "product_id").join(categories(t), "category_id")
     return (named.withColumns({
         "Year": F.floor(F.col("_quarter") / 4), "Quarter": F.concat(F.lit("Q"), (F.col("_quarter") % 4 + 1).cast("string")),

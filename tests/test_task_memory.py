@@ -49,3 +49,12 @@ def test_repeated_lines_are_counted_after_they_are_dealt_out(spark, small_dir):
     found = quality.duplicate_order_lines(load_tables(spark, small_dir))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
+
+
+@pytest.mark.parametrize("limit", [0, lines.CUSTOMER_BROADCAST_ROWS])
+def test_lines_of_the_cube_are_dealt_out_before_they_are_summed(spark, small_dir, monkeypatch, limit):
+    monkeypatch.setattr(lines, "CUSTOMER_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(lines, "ROWS_PER_TASK", 1000)
+    t = load_tables(spark, small_dir)
+    plan = physical_plan(cube.sales_cube(t, t.order_line.withColumn("change", F.lit(1))))
+    assert re.search(r"partial_sum\(quantity[^\n]*\n[ :+-]*Exchange hashpartitioning\(", plan)
