@@ -1,10 +1,10 @@
 """Licence notices in documents, found by a trained classifier of paragraphs.
 
-Notices of each licence family, with words left out and with text of the corpus around them,
-train a logistic regression over word n-grams.  Paragraphs of the corpus itself are the examples
-of the class "no licence", and the probability that a notice must reach is set on other
-paragraphs that the training has not seen.  What the classifier finds must also share enough
-word pairs with a known notice of the same family.
+Notices of each licence family, with words left out and amid the usual words of the corpus, train
+a logistic regression over word n-grams.  Half of all paragraphs of the corpus are the examples of
+the class "no licence", and the probability that a notice must reach is set on the other half, which
+the training has not seen.  What the classifier finds must also share enough word pairs with a
+known notice of the same family.
 
 General wordings and licences without a family of their own train the class of unknown licences.
 Paragraphs that are surely notices, but of no confirmed family, belong to it.  How sure that must
@@ -16,13 +16,14 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,8 +105,9 @@ OTHER_NOTICES = (
 NO_LICENCE = "none"
 WORDINGS = NOTICES | {UNKNOWN_LICENCE: OTHER_NOTICES}
 
-# Paragraphs of the corpus that train the class without a licence, and as many that set the threshold.
-BACKGROUND_PARAGRAPHS = 4000
+# All paragraphs without a licence together weigh at most as much as so many examples, so that notices
+# keep their weight in a large corpus.
+BACKGROUND_WEIGHT = 4000
 VARIANTS = 30
 
 # Groups of families that are left out of the training in turn, and the share of their notices that
@@ -132,6 +134,9 @@ def _pairs(words: list[bytes]) -> set[tuple[bytes, bytes]]:
 KNOWN_PAIRS = [(family, _pairs(plain_words(t))) for family, notices in WORDINGS.items() for t in notices]
 _FAMILIES_WITH = Counter(p for f in WORDINGS for p in set().union(*(known for family, known in KNOWN_PAIRS if family == f)))
 
+ALL_PAIRS = frozenset(_FAMILIES_WITH)
+_FEWEST_PAIRS = min(len(known) for _, known in KNOWN_PAIRS)
+
 # Word pairs such as "licensed under", which one sentence may use once for several licences.
 SHARED_PAIRS = frozenset(p for p, families in _FAMILIES_WITH.items() if families >= 3)
 
@@ -243,45 +248,101 @@ class LicenceModel:
             at += len(line) + 1
 
 
-def _background(docs: DataFrame, text_col: str) -> list[list[bytes]]:
-    """Paragraphs of a bounded sample of documents, chosen by a hash of their text."""
-    one_in = max(1, docs.count() // (2 * BACKGROUND_PARAGRAPHS))
-    line = F.explode(F.split(F.col(text_col), "\n")).alias("line")
-    sample = (docs.where(F.col(text_col).isNotNull() & (F.pmod(F.xxhash64(text_col), F.lit(one_in)) == 0))
-              .select(line).where(F.length("line").between(1, 2000)))
-    rows = sample.orderBy(F.xxhash64("line")).limit(2 * BACKGROUND_PARAGRAPHS).collect()
-    paragraphs = [plain_words(r.line) for r in rows]
-    return [p for p in paragraphs if p and all(len(_pairs(p) & k) < 0.5 * len(k) for _, k in KNOWN_PAIRS)]
+def _background(text: str) -> Iterator[tuple[int, list[bytes], frozenset[tuple[bytes, bytes]]]]:
+    """Each paragraph that resembles no known notice: its half, its words, and its word pairs that notices have.
+
+    Half 0 trains and half 1 sets the thresholds.  Equal paragraphs are in the same half."""
+    for line in text.encode().translate(_PLAIN).split(b"\n"):
+        if words := line.split():
+            own = ALL_PAIRS.intersection(zip(words, words[1:])) if len(words) > 1 else frozenset()
+            if 2 * len(own) < _FEWEST_PAIRS or all(len(own & known) < 0.5 * len(known) for _, known in KNOWN_PAIRS):
+                yield crc32(line) & 1, words, own
+
+
+def _background_counts(docs: DataFrame, text_col: str, grams: list[bytes],
+                       keys: Callable[[int, list[int]], Iterable[tuple[int, ...]]]) -> DataFrame:
+    """How often (``n``) all paragraphs of ``docs`` have each ``key``.
+
+    ``keys`` gives the keys of one paragraph from its half and the positions in ``grams`` of its n-grams."""
+    place = {tuple(g.split()): i for i, g in enumerate(grams)}
+    single, triple = frozenset(g[0] for g in place if len(g) == 1), frozenset(g for g in place if len(g) == 3)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter()
+            for text in batch.column(0):
+                for half, words, pairs in _background(text.as_py() or ""):
+                    found = [place[w,] for w in single.intersection(words)] + [place[p] for p in pairs if p in place]
+                    if len(pairs) > 1 or any(a == b for a, b in pairs):  # three words of a notice in a row hold pairs of it
+                        found += [place[g] for g in triple.intersection(zip(words, words[1:], words[2:]))]
+                    counts.update(keys(half, sorted(found)))
+            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.list_(pa.int32())), pa.array(counts.values(), pa.int64())],
+                                             names=["key", "n"])
+
+    return docs.select(text_col).mapInArrow(count, "key array<int>, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _highest_chances(held_out: DataFrame, model: LicenceModel, names: list[bytes], share: float) -> tuple[float, float]:
+    """What ``share`` of the paragraphs do not exceed: the chance of their likeliest family, and that of being a notice.
+
+    Chances are rounded up to four decimals, so few distinct ones are counted."""
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = np.array([model.weights[g] for g in names]).reshape(len(names), len(model.families))
+        for batch in batches:
+            logits = np.array([weights[np.array(key[1:], int)].sum(axis=0) for key in batch.column(0).to_pylist()]).reshape(-1, len(model.bias)) + model.bias
+            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+            odds /= odds.sum(axis=1, keepdims=True)
+            for kind, chance in enumerate((odds[:, :-2].max(axis=1), 1 - odds[:, -1])):
+                yield pa.RecordBatch.from_arrays([pa.array([kind] * len(odds), pa.int32()), pa.array(np.ceil(chance * 1e4) / 1e4),
+                                                  batch.column(1)], names=["kind", "chance", "n"])
+
+    rows = (held_out.mapInArrow(chances, "kind int, chance double, n long").groupBy("kind", "chance")
+            .agg(F.sum("n").alias("n")).orderBy("chance").collect())
+    highest = [0.0, 0.0]
+    for kind in (0, 1):
+        counts = [(r["chance"], r["n"]) for r in rows if r["kind"] == kind]
+        if counts:
+            upto = np.cumsum([n for _, n in counts])
+            highest[kind] = counts[int(np.searchsorted(upto, share * upto[-1]))][0]
+    return highest[0], highest[1]
 
 
 def fit_licence_model(spark: SparkSession, docs: DataFrame, text_col: str = "text", seed: int = 7) -> LicenceModel:
-    """Train on the known notices against at most ``BACKGROUND_PARAGRAPHS`` paragraphs of ``docs``."""
+    """Train on the known notices against all paragraphs of ``docs``.
+
+    Paragraphs that hold the same n-grams of notices are one example, weighted by their number."""
     rng = random.Random(seed)
-    found = _background(docs, text_col)
-    rng.shuffle(found)
-    background, held_out = found[::2], found[1::2]
-    common = Counter(g for p in background for g in ngrams(p))
-    often = max(2, len(background) // 500)
-    names = sorted({g for family in WORDINGS.values() for t in family for g in ngrams(plain_words(t)) if common[g] < often})
+    grams = sorted({g for family in WORDINGS.values() for t in family for g in ngrams(plain_words(t))})
+    counted = _background_counts(docs, text_col, grams, lambda half, found: [] if half else [(), *((i,) for i in found)]).collect()
+    common = {r["key"][0]: r["n"] for r in counted if r["key"]}
+    paragraphs = sum(r["n"] for r in counted if not r["key"])
+    often = max(2, paragraphs // 500)
+    usual = {g: common.get(i, 0) / max(1, paragraphs) for i, g in enumerate(grams) if common.get(i, 0) < often}
+    names = list(usual)
     column = {g: i for i, g in enumerate(names)}
     signs = frozenset(g for g in names if b" " not in g and not g.isdigit())
+    background = _background_counts(docs, text_col, names, lambda half, found: [(half, *found)]).checkpoint()
 
     families = (*WORDINGS, NO_LICENCE)
-    examples = [(NO_LICENCE, p) for p in background] or [(NO_LICENCE, [])]
+    examples = [] if paragraphs else [(NO_LICENCE, Vectors.sparse(len(names), {}))]
     for family, notices in WORDINGS.items():
         for notice in map(plain_words, notices):
             for variant in range(VARIANTS):
-                words = [w for w in notice if rng.random() > 0.01 * (variant % 10)]
-                around = rng.choice(background)[:rng.randrange(12)] if background and variant % 2 else []
-                examples.append((family, [*around, *words]))
+                own = ngrams([w for w in notice if rng.random() > 0.01 * (variant % 10)])
+                # Every other notice stands amid other words, which hold each n-gram as often as the corpus does.
+                examples.append((family, Vectors.dense([1.0 if g in own else usual[g] for g in names]) if variant % 2
+                                 else Vectors.sparse(len(names), {column[g]: 1.0 for g in own if g in column})))
 
-    def vector(words: list[bytes]):
-        return Vectors.sparse(len(names), {column[g]: 1.0 for g in ngrams(words) if g in column})
+    size = len(names)
+    vector = F.udf(lambda key: Vectors.sparse(size, key[1:], [1.0] * (len(key) - 1)), VectorUDT())
+    prose = background.where(F.col("key")[0] == 0).select(
+        F.lit(float(families.index(NO_LICENCE))).alias("label"), vector("key").alias("features"),
+        (F.col("n") * min(1.0, BACKGROUND_WEIGHT / max(1, paragraphs))).alias("weight"))
 
     def trained(left_out: tuple[str, ...] = ()) -> LicenceModel:
-        rows = [(float(families.index(family)), vector(words)) for family, words in examples if family not in left_out]
-        fitted = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60, standardization=False).fit(
-            spark.createDataFrame(rows, ["label", "features"]))
+        rows = [(float(families.index(family)), features, 1.0) for family, features in examples if family not in left_out]
+        fitted = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60, standardization=False, weightCol="weight").fit(
+            spark.createDataFrame(rows, ["label", "features", "weight"]).unionByName(prose))
         matrix = fitted.coefficientMatrix.toArray()
         return LicenceModel(families, {g: matrix[:, i] for g, i in column.items()}, fitted.interceptVector.toArray(), signs)
 
@@ -292,9 +353,7 @@ def fit_licence_model(spark: SparkSession, docs: DataFrame, text_col: str = "tex
         unseen += [1 - others.probabilities(plain_words(t))[-1] for family in left_out for t in NOTICES[family]]
 
     model = trained()
-    prose = np.array([model.probabilities(p) for p in held_out] or [np.zeros(len(families))])
-    unlikely = np.quantile(prose[:, :-2].max(axis=1), 0.999)
-    unlike_notice = np.quantile(1 - prose[:, -1], 0.999) if held_out else 0.0
+    unlikely, unlike_notice = _highest_chances(background.where(F.col("key")[0] == 1), model, names, 0.999)
     return replace(model, threshold=float(np.clip(unlikely, 0.5, 0.9)),
                    notice_threshold=float(max(unlike_notice, np.quantile(unseen, 1 - LEFT_OUT_RECALL))))
 

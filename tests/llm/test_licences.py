@@ -69,3 +69,10 @@ def test_notices_of_no_known_family_are_unknown(spark, model):
 def test_known_and_unknown_licences_side_by_side(spark, model):
     docs = spark.createDataFrame([(1, "Released under the MIT License.\nAll rights reserved.")], "doc_id long, text string")
     assert sorted((r.start, r.end, r.licence) for r in scan_licences(docs, model).collect()) == [(0, 31, "MIT"), (32, 52, "unknown")]
+
+
+def test_every_paragraph_of_the_corpus_counts(spark):
+    """Prose made up for the test, in which a word of notices is common in long paragraphs alone."""
+    texts = [f"the river {i} ran on" for i in range(600)] + [f"software {i} " + "river stone " * 200 for i in range(300)]
+    model = fit_licence_model(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert b"software" not in model.weights and b"license" in model.weights
